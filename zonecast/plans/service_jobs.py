@@ -77,7 +77,7 @@ def prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREDICTION_HISTOGRAM_SQL = """
 WITH v AS (SELECT CASE WHEN predicted_trip_count IS NULL THEN NULL
-                       WHEN isnan(predicted_trip_count) OR predicted_trip_count < 0 THEN 0.0
+                       WHEN lower(CAST(predicted_trip_count AS VARCHAR)) IN ('nan', '-nan') OR predicted_trip_count < 0 THEN 0.0
                        ELSE predicted_trip_count END AS x FROM prediction_log),
 b AS (SELECT * FROM (VALUES ('0', 0.0, 1), ('10', 10.0, 2), ('25', 25.0, 3), ('50', 50.0, 4), ('100', 100.0, 5),
         ('200', 200.0, 6), ('400', 400.0, 7), ('800', 800.0, 8), ('1600', 1600.0, 9), ('+Inf', 'inf'::DOUBLE, 10)) t(le, bound, i))
