@@ -238,3 +238,20 @@ def test_status_report_reads_permissively(spark):
     assert got[2].status_code == 0 and got[2].recent_mae is None
     assert got[3].status_code == 0
     assert got[4].status_code == 2 and got[4].recent_mae is None
+
+
+def test_service_dashboard_agrees_with_its_parts(spark, small_dir):
+    from zonecast.plans import service_jobs
+
+    dash = {r.window_start: r for r in service_jobs.service_dashboard(spark, small_dir).collect()}
+    shares = {r.window_start: r for r in service_jobs.error_rates(spark, small_dir).collect()}
+    lat = {r.window_start: r for r in service_jobs.latency_quantiles(spark, small_dir).collect()}
+    preds = {}
+    for r in service_jobs.prediction_counts(spark, small_dir).collect():
+        preds[r.window_start] = preds.get(r.window_start, 0) + r.predictions
+    assert set(dash) == set(shares) | set(preds)
+    for w, row in dash.items():
+        assert row.predictions == preds.get(w, 0)
+        assert row.share_5xx == (shares[w].share_5xx if w in shares else None)
+        assert row.predict_requests == (lat[w].requests if w in lat else 0)
+        assert row.p95_seconds == (lat[w].p95_seconds if w in lat else None)

@@ -125,8 +125,8 @@ def bootstrap_months(
     if stale:
         (
             rows.where(F.col("month").isin(*stale))
-            .repartition("month")
-            .sortWithinPartitions("tpep_pickup_datetime")
+            .repartitionByRange("month", "tpep_pickup_datetime")
+            .sortWithinPartitions("month", "tpep_pickup_datetime")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**CSV_OPTIONS)

@@ -52,7 +52,20 @@ def validation_start(cutoff: dt.date = C.TRAINING_CUTOFF, validation_days: int =
 
 
 def snapshot(spark: SparkSession, data_dir: str, cutoff: dt.date = C.TRAINING_CUTOFF) -> DataFrame:
-    return snapshot_rows(features(spark, data_dir), cutoff)
+    """Feature rows up to the cutoff day.
+
+    Features only look backwards, so demand after the cutoff cannot change
+    them; the demand range ends at the cutoff, which keeps later trips out of
+    the scan (the Parquet reader skips them by the pushed-down range).
+    """
+    return snapshot_rows(features(spark, data_dir, end=min(cutoff, C.HISTORY_END)), cutoff)
+
+
+def features_between(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Feature rows of ``[start, end]``, computed from demand of the week before ``start`` onwards only."""
+    first = max(C.HISTORY_START, start - dt.timedelta(days=C.HISTORY_HOURS // 24))
+    feats = features(spark, data_dir, start=first, end=min(end, C.HISTORY_END))
+    return feats.where((F.col("timestamp") >= ntz_lit(start)) & (F.col("timestamp") < ntz_lit(end + dt.timedelta(days=1))))
 
 
 def validation_rows(spark: SparkSession, data_dir: str, cutoff: dt.date = C.TRAINING_CUTOFF,

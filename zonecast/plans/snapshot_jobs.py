@@ -76,7 +76,7 @@ def load_verified_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def training_snapshot(spark: SparkSession, data_dir: str, cutoff: dt.date = C.TRAINING_CUTOFF) -> DataFrame:
     """Freeze features up to ``cutoff`` (whole day included) as a named, fingerprinted snapshot."""
     path = snapshot_location(spark, data_dir, cutoff)
-    write_training_snapshot(spark, inputs.features(spark, data_dir), path, cutoff)
+    write_training_snapshot(spark, inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END)), path, cutoff)
     return load_verified_snapshot(spark, path)
 
 
@@ -232,9 +232,7 @@ FROM s CROSS JOIN b LEFT JOIN c ON c.bin = s.bin
 def naive_backtest(spark: SparkSession, data_dir: str, start: dt.date = C.SCORING_START,
                    end: dt.date = C.SCORING_END) -> DataFrame:
     """Daily error of the seasonal naive forecast per zone over the scoring period."""
-    feats = inputs.features(spark, data_dir).where(
-        (F.col("timestamp") >= ntz_lit(start)) & (F.col("timestamp") < ntz_lit(end + dt.timedelta(days=1)))
-    )
+    feats = inputs.features_between(spark, data_dir, start, end)
     diff = F.col("target_trip_count") - F.col("lag_24h")
     return feats.groupBy(F.to_date("timestamp").alias("date"), "zone_id").agg(
         F.count(F.lit(1)).alias("hours"),

@@ -54,8 +54,9 @@ class TrainingContext:
         self.path = snapshot_location(spark, data_dir, cutoff)
         description = read_manifest(spark, self.path + "_description")
         if description is None or features is not None:
-            description = write_training_snapshot(spark, features if features is not None else inputs.features(spark, data_dir),
-                                                  self.path, cutoff)
+            if features is None:
+                features = inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END))
+            description = write_training_snapshot(spark, features, self.path, cutoff)
         snapshot = load_verified_snapshot(spark, self.path)
         self.fingerprint = read_manifest(spark, self.path + "_description")["fingerprint"]
         checks = ev.target_check(snapshot).first()
@@ -278,7 +279,7 @@ def retrain_outcome(spark: SparkSession, data_dir: str, recent_limit: int = C.RE
         return spark.createDataFrame([(summary["evaluation_status"], "not_needed", "performance_within_threshold",
                                        None, None, None, None, None, None, None)], schema)
     cutoff = summary["latest_target_datetime"].date()
-    ctx = TrainingContext(spark, data_dir, cutoff, features=inputs.features(spark, data_dir))
+    ctx = TrainingContext(spark, data_dir, cutoff, features=inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END)))
     results = evaluate_candidates(ctx, [preset_name])
     base, cand = results[0], results[1]
     passed = cand["mae"] < base["mae"]

@@ -52,9 +52,12 @@ def write_day_partitions(
         if existing is not None and partition_col in existing.columns:
             published = existing.select(partition_col).distinct()
             to_write = df.join(published, on=partition_col, how="left_anti")
-    out = to_write.repartition(partition_col)
     if sort_within:
-        out = out.sortWithinPartitions(partition_col, *sort_within)
+        # Range partitioning on (partition, sort keys) spreads a large day over many tasks and leaves
+        # each day's files in sorted order; a hash on the day alone would put a whole day in one task.
+        out = to_write.repartitionByRange(partition_col, *sort_within).sortWithinPartitions(partition_col, *sort_within)
+    else:
+        out = to_write
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
