@@ -45,25 +45,27 @@ class ReplayStore:
         self.demand = root + "/demand"
         self.features = root + "/features"
 
-    def land(self, lines: DataFrame) -> DataFrame:
-        """Append lines not landed before (by batch_id, line_no); returns the newly landed lines."""
+    def land(self, lines: DataFrame) -> None:
+        """Append lines not landed before (by batch_id, line_no)."""
         fresh = B.distinct_lines(lines.select(*TRIP_BATCHES.fieldNames()))
         landed = try_read_parquet(self.spark, self.landing)
         if landed is not None:
             fresh = fresh.join(landed.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
-        fresh = fresh.persist()
-        fresh.write.mode("append").partitionBy("batch_date").parquet(self.landing)
-        return fresh
+        # Contiguous ranges of (day, batch, line) per task: few files per day, and a large day still spreads.
+        fresh.repartitionByRange("batch_date", "batch_id", "line_no").write.mode("append").partitionBy(
+            "batch_date").parquet(self.landing)
 
-    def recompute_days(self, touched: DataFrame, zones: DataFrame) -> None:
+    def recompute_days(self, days: list, zones: DataFrame) -> None:
         """Validate, publish or withdraw, and re-count every touched day from all its landed lines."""
-        days = touched.select(F.col("batch_date").alias("date")).distinct()
+        days = self.spark.createDataFrame([(d,) for d in days], "date date")
         lines = self.spark.read.parquet(self.landing).join(
             days.select(F.col("date").alias("batch_date")), "batch_date", "left_semi"
         )
         validation = B.validate_batches(lines)
         status = B.day_status(validation).persist()
-        status.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.status)
+        # One small row per day.
+        status.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "date").parquet(self.status)
         accepted = status.where(F.col("status") == "published").select("date")
         counts = B.day_demand(B.parsed_lines(lines), accepted, zones)
         (counts.repartition("date").sortWithinPartitions("timestamp", "zone_id").write.mode("overwrite")
@@ -96,18 +98,21 @@ class ReplayStore:
             F.col("zone_id").cast("int"), "zone", "hour", "day_of_week", "is_weekend", *LAG_COLUMNS,
             *ROLLING_COLUMNS, F.col("trip_count").alias("target_trip_count"),
         )
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.features)
+        (out.repartition("date").sortWithinPartitions("timestamp", "zone_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.features))
 
     def process(self, lines: DataFrame, zones: DataFrame) -> None:
-        """Land a delivery and recompute the days it touches."""
-        fresh = self.land(lines)
-        touched = fresh.select("batch_date").distinct().persist()
-        first = touched.agg(F.min("batch_date")).first()[0]
-        if first is not None:
-            self.recompute_days(touched, zones)
-            self.refresh_features(first)
-        touched.unpersist()
-        fresh.unpersist()
+        """Land a delivery and recompute the days it touches.
+
+        The touched days are taken from the delivery itself before landing (a
+        bounded list of dates), so a redelivered day is recomputed too and the
+        outcome never depends on cached intermediate results.
+        """
+        days = sorted(r[0] for r in lines.select("batch_date").distinct().collect() if r[0] is not None)
+        self.land(lines)
+        if days:
+            self.recompute_days(days, zones)
+            self.refresh_features(days[0])
 
 
 def replay_store(spark: SparkSession, data_dir: str, kind: str = "replay") -> ReplayStore:

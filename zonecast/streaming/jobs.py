@@ -50,7 +50,8 @@ def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 # --- trip drops -------------------------------------------------------------------------------
 
 
-def stream_daily_replay(spark: SparkSession, data_dir: str, borough: str = C.BOROUGH) -> DataFrame:
+def stream_daily_replay(spark: SparkSession, data_dir: str, borough: str = C.BOROUGH,
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Replay trip drops as they land: each micro-batch lands its lines once and recomputes its days."""
     t = Tables(spark, data_dir)
     zones = borough_zones(t.zone_lookup, borough).persist()
@@ -59,21 +60,22 @@ def stream_daily_replay(spark: SparkSession, data_dir: str, borough: str = C.BOR
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.process(batch, zones)
 
-    run_available(read_stream(spark, data_dir, "trip_batches").writeStream.foreachBatch(on_batch),
+    run_available(read_stream(spark, data_dir, "trip_batches", files_per_trigger).writeStream.foreachBatch(on_batch),
                   store.root + "/_checkpoint")
     if try_read_parquet(spark, store.demand) is None:
         return spark.createDataFrame([], "date date, timestamp timestamp_ntz, zone_id int, zone string, trip_count int")
     return store.published().select(*DEMAND_COLUMNS)
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, lateness: str = "30 days") -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, data_dir: str, lateness: str = "30 days",
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Live sparse hourly counts per zone value from arriving trip text, late lines included.
 
     Lines are deduplicated within the watermark, counted per wall-clock hour
     in update mode, and each micro-batch's updated counts are upserted by key.
     """
     root = work_path(spark, "stream_hourly_counts", dataset_key(Tables(spark, data_dir).path("trip_batches")))
-    lines = B.parsed_lines(read_stream(spark, data_dir, "trip_batches"))
+    lines = B.parsed_lines(read_stream(spark, data_dir, "trip_batches", files_per_trigger))
     valid = lines.where(F.col("pickup").isNotNull() & F.col("zone_value").isNotNull())
     # Watermarks need an instant; the wall-clock pickup is read as UTC, which keeps hour boundaries.
     timed = valid.withColumn("event_time", F.col("pickup").cast("string").cast("timestamp"))
@@ -175,8 +177,8 @@ class EvaluationStore:
         latest = M.latest_predictions(log.drop("batch_id").where(F.to_date("target_datetime").between(
             F.lit(str(lo)).cast("date"), F.lit(str(hi)).cast("date"))))
         ev = M.evaluation_table(latest, demand).withColumn("date", F.to_date("target_datetime"))
-        (ev.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-         .parquet(self.evaluations))
+        (ev.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(self.evaluations))
 
     def current(self) -> DataFrame:
         ev = try_read_parquet(self.spark, self.evaluations)
