@@ -269,7 +269,7 @@ def _decode(text: str, shape: tuple[int, ...], count: int) -> list[np.ndarray]:
 def best_splits(G: np.ndarray, H: np.ndarray, N: np.ndarray, cat_feature: int, p: dict):
     """Best split per leaf from summed histograms of shape (leaves, features, bins).
 
-    Returns a list of (gain, feature, bin, categories, default_left, (GL, HL), (GR, HR)) per leaf.
+    Returns a list of (gain, feature, bin, categories, default_left, (GL, HL), (GR, HR), (NL, NR)) per leaf.
     Numeric features are scanned together with cumulative sums along the bin axis.
     """
     lam = p["l2_regularization"]
@@ -277,7 +277,7 @@ def best_splits(G: np.ndarray, H: np.ndarray, N: np.ndarray, cat_feature: int, p
     out = []
     numeric = [f for f in range(G.shape[1]) if f != cat_feature]
     for leaf in range(G.shape[0]):
-        best = (0.0, -1, -1, [], True, (0.0, 0.0), (0.0, 0.0))
+        best = (0.0, -1, -1, [], True, (0.0, 0.0), (0.0, 0.0), (0.0, 0.0))
         g0, h0, n0 = G[leaf, 0].sum(), H[leaf, 0].sum(), N[leaf, 0].sum()
         if n0 < 2 * msl:
             out.append(best)
@@ -295,7 +295,8 @@ def best_splits(G: np.ndarray, H: np.ndarray, N: np.ndarray, cat_feature: int, p
             fi, bi = np.unravel_index(int(np.argmax(gain)), gain.shape)
             if gain[fi, bi] > best[0]:
                 best = (float(gain[fi, bi]), numeric[fi], int(bi), [], True,
-                        (float(gl[fi, bi]), float(hl[fi, bi])), (float(gr[fi, bi]), float(hr[fi, bi])))
+                        (float(gl[fi, bi]), float(hl[fi, bi])), (float(gr[fi, bi]), float(hr[fi, bi])),
+                        (float(nl[fi, bi]), float(nr[fi, bi])))
         if cat_feature >= 0:
             g, h, n = G[leaf, cat_feature], H[leaf, cat_feature], N[leaf, cat_feature]
             present = np.nonzero(n > 0)[0]
@@ -309,7 +310,8 @@ def best_splits(G: np.ndarray, H: np.ndarray, N: np.ndarray, cat_feature: int, p
                 i = int(np.argmax(gain))
                 if gain[i] > best[0]:
                     best = (float(gain[i]), cat_feature, -1, sorted(int(x) for x in present[: i + 1]),
-                            bool(hl[i] >= hr[i]), (float(gl[i]), float(hl[i])), (float(gr[i]), float(hr[i])))
+                            bool(hl[i] >= hr[i]), (float(gl[i]), float(hl[i])), (float(gr[i]), float(hr[i])),
+                            (float(nl[i]), float(nr[i])))
         out.append(best)
     return out
 
@@ -354,10 +356,15 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
             n_leaves = 1
             candidates: dict[int, tuple] = {}
             first = True
+            # Histograms are built only for the smaller child of each split; the sibling's is the
+            # parent's minus it (the subtraction trick), which halves the per-level work.
+            hist: dict[int, tuple] = {}
+            compute = [0]
+            derive: list[tuple[int, int, int]] = []
             while open_leaves:
-                k = len(open_leaves)
+                k = len(compute)
                 slot = np.full(max_leaves * 2 + 1, -1, dtype=np.int64)
-                slot[open_leaves] = np.arange(k)
+                slot[compute] = np.arange(k)
                 idx = train & (slot[node] >= 0)
                 s = slot[node[idx]]
                 g_i, h_i = grad[idx], mu[idx]
@@ -386,6 +393,14 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
                         H += b_
                         N += c
                         total_val += float(_decode(tail, (1,), 1)[0][0])
+                for pos, leaf in enumerate(compute):
+                    hist[leaf] = (G[pos], H[pos], N[pos])
+                for leaf, parent, sibling in derive:
+                    hist[leaf] = tuple(a - b_ for a, b_ in zip(hist[parent], hist[sibling]))
+                G = np.stack([hist[leaf][0] for leaf in open_leaves])
+                H = np.stack([hist[leaf][1] for leaf in open_leaves])
+                N = np.stack([hist[leaf][2] for leaf in open_leaves])
+                compute, derive = [], []
                 if first:
                     scores.append(-total_val)
                     first = False
@@ -395,9 +410,12 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
                 for leaf, cand in sorted(((l, c) for l, c in candidates.items() if c[0] > 0), key=lambda kv: (-kv[1][0], kv[0])):
                     if n_leaves >= max_leaves:
                         break
-                    gain, f, b, cats, default_left, (gl, hl), (gr, hr) = cand
+                    gain, f, b, cats, default_left, (gl, hl), (gr, hr), (nl, nr) = cand
                     li = tree.add_leaf(-rate * gl / (hl + lam))
                     ri = tree.add_leaf(-rate * gr / (hr + lam))
+                    small, big = (li, ri) if nl <= nr else (ri, li)
+                    compute.append(small)
+                    derive.append((big, leaf, small))
                     tree.feature[leaf], tree.threshold_bin[leaf] = f, b
                     tree.left_categories[leaf], tree.default_left[leaf] = cats, default_left
                     tree.left[leaf], tree.right[leaf] = li, ri
