@@ -121,7 +121,18 @@ def bootstrap_months(
     }
     manifest = read_manifest(spark, root + "_manifest") or {}
     previous = manifest.get("months", {})
-    stale = [m for m in months if force or previous.get(m, {}).get("fingerprint") != (fps[m]["fp"] if m in fps else None)]
+    schema = "tpep_pickup_datetime timestamp_ntz, PULocationID int, month string"
+    written_months: set[str] = set()
+    if manifest:
+        # Months present in the output (partition values only; bounded by the calendar).
+        written_months = {r[0] for r in spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+                          .select("month").distinct().collect()}
+    stale = [
+        m for m in months
+        if force
+        or (m in fps and m not in written_months)
+        or previous.get(m, {}).get("fingerprint") != (fps[m]["fp"] if m in fps else None)
+    ]
     if stale:
         (
             rows.where(F.col("month").isin(*stale))
@@ -144,7 +155,6 @@ def bootstrap_months(
         }
     }
     write_manifest(spark, root + "_manifest", document)
-    schema = "tpep_pickup_datetime timestamp_ntz, PULocationID int, month string"
     written = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root).where(F.col("month").isin(*months))
     return written.select("month", "tpep_pickup_datetime", "PULocationID")
 
