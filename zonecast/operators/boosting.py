@@ -337,21 +337,28 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
             bins = np.zeros((0, n_features), dtype=np.int64)
             y = np.zeros(0)
             val = np.zeros(0, dtype=bool)
-        train = ~val
         raw = np.full(len(y), base)
+        # Per-feature bin offsets, so one bincount per statistic covers every feature of every leaf.
+        bins_off = bins + np.arange(n_features, dtype=np.int64)[None, :] * n_bins
+        width = n_features * n_bins
+        all_train = np.flatnonzero(~val)
+        all_val = np.flatnonzero(val)
         trees: list[dict] = []
         scores: list[float] = []
         rate, lam, max_leaves = p["learning_rate"], p["l2_regularization"], p["max_leaf_nodes"]
         for _ in range(p["max_iter"]):
             mu = np.exp(raw)
             grad = mu - y
-            node = np.zeros(len(y), dtype=np.int64)
             # held-out Poisson deviance, exchanged with the root histograms
+            yv, mv = y[all_val], mu[all_val]
             with np.errstate(divide="ignore", invalid="ignore"):
-                ylogy = np.where(y > 0, y * np.log(np.where(y > 0, y, 1.0) / mu), 0.0)
-            local_val = float((ylogy - (y - mu))[val].sum())
+                ylogy = np.where(yv > 0, yv * np.log(np.where(yv > 0, yv, 1.0) / mv), 0.0)
+            local_val = float((ylogy - (yv - mv)).sum())
             tree = Tree()
             tree.add_leaf()
+            # Row indices of each open leaf, split into training and held-out rows.
+            train_rows = {0: all_train}
+            val_rows = {0: all_val}
             open_leaves = [0]
             n_leaves = 1
             candidates: dict[int, tuple] = {}
@@ -363,20 +370,15 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
             derive: list[tuple[int, int, int]] = []
             while open_leaves:
                 k = len(compute)
-                slot = np.full(max_leaves * 2 + 1, -1, dtype=np.int64)
-                slot[compute] = np.arange(k)
-                idx = train & (slot[node] >= 0)
-                s = slot[node[idx]]
-                g_i, h_i = grad[idx], mu[idx]
-                Gl = np.zeros((k, n_features, n_bins))
-                Hl = np.zeros((k, n_features, n_bins))
-                Nl = np.zeros((k, n_features, n_bins))
-                for j in range(n_features):
-                    flat = s * n_bins + bins[idx, j]
-                    size = k * n_bins
-                    Gl[:, j, :] = np.bincount(flat, weights=g_i, minlength=size).reshape(k, n_bins)
-                    Hl[:, j, :] = np.bincount(flat, weights=h_i, minlength=size).reshape(k, n_bins)
-                    Nl[:, j, :] = np.bincount(flat, minlength=size).reshape(k, n_bins)
+                members = [train_rows[leaf] for leaf in compute]
+                r = np.concatenate(members)
+                s = np.repeat(np.arange(k, dtype=np.int64) * width, [len(m) for m in members])
+                flat = (bins_off[r] + s[:, None]).ravel()
+                size = k * width
+                Gl = np.bincount(flat, weights=np.repeat(grad[r], n_features), minlength=size)
+                Hl = np.bincount(flat, weights=np.repeat(mu[r], n_features), minlength=size)
+                Nl = np.bincount(flat, minlength=size).astype(np.float64)
+                Gl, Hl, Nl = (a.reshape(k, n_features, n_bins) for a in (Gl, Hl, Nl))
                 if n_tasks == 1:
                     G, H, N, total_val = Gl, Hl, Nl, local_val
                 else:
@@ -422,12 +424,13 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
                     del candidates[leaf]
                     n_leaves += 1
                     open_leaves += [li, ri]
-                    at = node == leaf
-                    if f == cat_feature:
-                        go_left = np.isin(bins[:, f], np.array(cats, dtype=np.int64))
-                    else:
-                        go_left = bins[:, f] <= b
-                    node = np.where(at & go_left, li, np.where(at & ~go_left, ri, node))
+                    for rows_of in (train_rows, val_rows):
+                        rows = rows_of.pop(leaf)
+                        if f == cat_feature:
+                            go_left = np.isin(bins[rows, f], np.array(cats, dtype=np.int64))
+                        else:
+                            go_left = bins[rows, f] <= b
+                        rows_of[li], rows_of[ri] = rows[go_left], rows[~go_left]
                 candidates = {l: c for l, c in candidates.items() if c[0] > 0}
                 if n_leaves >= max_leaves:
                     break
@@ -437,8 +440,9 @@ def _train_tasks(p: dict, n_features: int, n_bins: int, cat_feature: int, base:
                     break
             if tree.feature[0] < 0:
                 break
-            values = np.array(tree.value)
-            raw = raw + values[node]
+            for rows_of in (train_rows, val_rows):
+                for leaf, rows in rows_of.items():
+                    raw[rows] += tree.value[leaf]
             trees.append(asdict(tree))
         if ctx.partitionId() == 0:
             yield pd.DataFrame({"trees": [json.dumps(trees)]})
