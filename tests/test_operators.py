@@ -255,3 +255,15 @@ def test_service_dashboard_agrees_with_its_parts(spark, small_dir):
         assert row.share_5xx == (shares[w].share_5xx if w in shares else None)
         assert row.predict_requests == (lat[w].requests if w in lat else 0)
         assert row.p95_seconds == (lat[w].p95_seconds if w in lat else None)
+
+
+def test_published_evaluations_keep_header_when_empty(spark, tmp_path):
+    from zonecast.plans.monitoring_jobs import publish_monitoring
+
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in M.EVALUATION_COLUMNS))
+    summary = {"recent_mae": None, "recent_rmse": None, "reference_mae": 1.0, "threshold_mae": 1.25}
+    out = publish_monitoring(spark, empty, summary, {"alias": "champion"}, str(tmp_path), {})
+    back = spark.read.option("header", "true").csv(out["path"] + "/evaluations")
+    assert back.columns == list(M.EVALUATION_COLUMNS)
+    assert back.count() == 0
+    assert out["summary_written"]

@@ -21,8 +21,10 @@ def latest_predictions(log: DataFrame) -> DataFrame:
 
     Ties on ``logged_at`` go to the larger prediction (NaN above numbers, null
     below), then the larger run id, then the larger alias (nulls lowest). This
-    is a max over a struct in a hash aggregate, so it combines map-side and a
-    hot zone or version is reduced before the shuffle.
+    is a max over a struct with a partial (map-side) step, so a hot zone or
+    version is reduced before the shuffle. The struct holds strings, so Spark
+    plans a sort-based aggregate, which spills to disk instead of failing when
+    a partition holds many keys.
     """
     order = F.struct(
         F.col("logged_at"),

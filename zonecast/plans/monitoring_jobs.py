@@ -149,7 +149,8 @@ def publish_monitoring(spark: SparkSession, evaluations_df: DataFrame, summary_r
     """
     run = run_id()
     path = f"{root}/run={run}"
-    evaluations_df.select(*M.EVALUATION_COLUMNS).coalesce(1).write.mode("overwrite").option("header", "true").csv(
+    # Detail rows grow with the prediction log: every task writes its own part file.
+    evaluations_df.select(*M.EVALUATION_COLUMNS).write.mode("overwrite").option("header", "true").csv(
         path + "/evaluations"
     )
     not_finite = [
