@@ -12,7 +12,7 @@ from zonecast.functions.paths import normalize_path
 from zonecast.operators import batches as B
 from zonecast.operators import lineage
 from zonecast.plans.demand_jobs import FEATURE_CODE_VERSION
-from zonecast.session import dataset_key, work_path
+from zonecast.session import dataset_key, run_id, work_path
 from zonecast.sources.storage import try_read_parquet
 from zonecast.sources.tables import Tables
 
@@ -41,12 +41,17 @@ def feature_cache_refresh(
     batches_fp = lineage.partition_fingerprints(lines, F.col("batch_date")).select(
         "date", F.col("fingerprint").alias("batches_fp")
     )
-    current = (
+    fingerprints = (
         trips_fp.join(batches_fp, "date", "full_outer")
         .where(F.col("date").between(lo, hi))
         .select("date", F.sha2(F.concat_ws("|", F.coalesce("trips_fp", F.lit("-")), F.coalesce("batches_fp", F.lit("-")),
                                            F.lit(code_version), F.lit(f"{start}:{end}")), 256).alias("fingerprint"))
-    ).persist()
+    )
+    # Each run writes its fingerprints and its plan to a folder of its own and reads them back: the
+    # input tables are scanned once, and a later run over changed tables never sees cached rows.
+    run_root = f"{root}_runs/{run_id()}"
+    fingerprints.write.parquet(run_root + "/fingerprints")
+    current = spark.read.parquet(run_root + "/fingerprints")
     previous = try_read_parquet(spark, root)
     if previous is None:
         previous = spark.createDataFrame([], "date date, fingerprint string")
@@ -59,7 +64,7 @@ def feature_cache_refresh(
         .when(F.col("fingerprint") == F.col("previous_fingerprint"), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    plan = joined.withColumn("status", status).persist()
+    plan = joined.withColumn("status", status)
     dirty = plan.where(F.col("status") != "unchanged").select(
         F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), 7))).alias("date")
     ).distinct()
@@ -68,12 +73,10 @@ def feature_cache_refresh(
         F.col("status").isin("added", "changed").alias("rebuild_demand"),
         (F.coalesce(F.col("rebuild_features"), F.lit(False)) & F.col("fingerprint").isNotNull()).alias("rebuild_features"),
     )
-    materialized = result.persist()
-    materialized.count()
+    # The plan is written before the saved fingerprints are replaced, since it reads them.
+    result.write.parquet(run_root + "/plan")
     current.write.mode("overwrite").parquet(root)
-    current.unpersist()
-    plan.unpersist()
-    return materialized
+    return spark.read.parquet(run_root + "/plan")
 
 
 def scrape_compatible_rates(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import config as C
-from zonecast.functions.timecols import ntz_lit
+from zonecast.functions.timecols import hour_index, ntz_lit
 from zonecast.operators import evaluation as ev
 from zonecast.operators import point_in_time as pit
 from zonecast.operators.boosting import BoostingParams, PoissonBoosting, PoissonBoostingModel
@@ -65,19 +65,15 @@ class TrainingContext:
                              f"{checks['null_targets']} null, {checks['nan_targets']} NaN, "
                              f"{checks['infinite_targets']} infinite, {checks['negative_targets']} negative")
         self.boundary = ev.validation_boundary(snapshot, validation_days)
-        train, validation = ev.split_at(snapshot, self.boundary)
-        # The split is read by every candidate; persist it once.
-        self.train = train.persist()
-        self.validation = validation.persist()
+        # Both sides are re-read from the written, verified snapshot (zones x hours, small). They are
+        # not cached in the session: a later run that rewrites the snapshot at this path must not be
+        # served the rows cached from this one.
+        self.train, self.validation = ev.split_at(snapshot, self.boundary)
         self.train_rows = self.train.count()
         self.validation_rows = self.validation.count()
         if not self.train_rows or not self.validation_rows:
             raise ValueError("chronological split left an empty side")
 
-    def release(self) -> None:
-        self.train.unpersist()
-        self.validation.unpersist()
-
     def model(self, params: BoostingParams) -> PoissonBoostingModel:
         """Fit on the train split only, or load the model fitted earlier on this snapshot with these parameters."""
         key = hashlib.sha1(json.dumps([self.fingerprint, MODEL_CODE_VERSION, params.__dict__], sort_keys=True)
@@ -239,7 +235,9 @@ def replay_backtest(spark: SparkSession, data_dir: str, start: dt.date = C.SCORI
     row, model = champion_model(spark, data_dir)
     demand = inputs.demand(spark, data_dir)
     requests = hour_grid(inputs.zones(spark, data_dir), start, end).select(
-        F.monotonically_increasing_id().alias("request_id"), "zone_id", F.col("timestamp").alias("target_datetime")
+        # (zone, hour) is unique in the grid, so the id is derived from it and survives recomputation.
+        (hour_index("timestamp") * 1_000_000 + F.col("zone_id")).alias("request_id"), "zone_id",
+        F.col("timestamp").alias("target_datetime"),
     )
     feats = pit.point_in_time_features(pit.history_of(demand), requests)
     scored = model.transform(feats.withColumn("zone_id", F.col("zone_id").cast("int")))

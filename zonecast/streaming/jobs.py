@@ -60,8 +60,11 @@ def stream_daily_replay(spark: SparkSession, data_dir: str, borough: str = C.BOR
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store.process(batch, zones)
 
-    run_available(read_stream(spark, data_dir, "trip_batches", files_per_trigger).writeStream.foreachBatch(on_batch),
-                  store.root + "/_checkpoint")
+    try:
+        run_available(read_stream(spark, data_dir, "trip_batches", files_per_trigger).writeStream.foreachBatch(on_batch),
+                      store.root + "/_checkpoint")
+    finally:
+        zones.unpersist()
     if try_read_parquet(spark, store.demand) is None:
         return spark.createDataFrame([], "date date, timestamp timestamp_ntz, zone_id int, zone string, trip_count int")
     return store.published().select(*DEMAND_COLUMNS)
@@ -192,26 +195,33 @@ class EvaluationStore:
     def run(self, data_dir: str, after_batch=None) -> None:
         def on_trips(batch: DataFrame, batch_id: int) -> None:
             batch = batch.select("tpep_pickup_datetime", "PULocationID").persist()
-            self.land(batch, batch_id, self.trips)
-            days = [r[0] for r in batch.select(F.to_date("tpep_pickup_datetime")).distinct().collect() if r[0]]
-            self.refresh(days)
-            batch.unpersist()
+            try:
+                self.land(batch, batch_id, self.trips)
+                days = [r[0] for r in batch.select(F.to_date("tpep_pickup_datetime")).distinct().collect() if r[0]]
+                self.refresh(days)
+            finally:
+                batch.unpersist()
             if after_batch:
                 after_batch()
 
         def on_log(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
-            self.land(batch, batch_id, self.log)
-            days = [r[0] for r in batch.select(F.to_date("target_datetime")).distinct().collect() if r[0]]
-            self.refresh(days)
-            batch.unpersist()
+            try:
+                self.land(batch, batch_id, self.log)
+                days = [r[0] for r in batch.select(F.to_date("target_datetime")).distinct().collect() if r[0]]
+                self.refresh(days)
+            finally:
+                batch.unpersist()
             if after_batch:
                 after_batch()
 
-        run_available(read_stream(self.spark, data_dir, "prediction_log").writeStream.foreachBatch(on_log),
-                      self.root + "/_checkpoint_log")
-        run_available(read_stream(self.spark, data_dir, "trips").writeStream.foreachBatch(on_trips),
-                      self.root + "/_checkpoint_trips")
+        try:
+            run_available(read_stream(self.spark, data_dir, "prediction_log").writeStream.foreachBatch(on_log),
+                          self.root + "/_checkpoint_log")
+            run_available(read_stream(self.spark, data_dir, "trips").writeStream.foreachBatch(on_trips),
+                          self.root + "/_checkpoint_trips")
+        finally:
+            self.zones.unpersist()
 
 
 def late_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
