@@ -98,8 +98,14 @@ def scrape_compatible_rates(
 
     def series(df: DataFrame, label: F.Column, range_seconds: int, metric: str, per_second: bool) -> DataFrame:
         sampled = range_seconds - scrape_seconds
-        # The sample window (T - R + scrape, T] slides every step; Spark windows are [start, end).
-        w = F.window("logged_at", f"{sampled} seconds", f"{step_seconds} seconds")
+        # The sample window (T - R + scrape, T] slides every step. Spark windows are [start, end), so
+        # events are placed one microsecond (the timestamp resolution) earlier: a <= t - 1us < b
+        # holds exactly when a < t <= b.
+        shifted = F.col("logged_at") - F.expr("INTERVAL 1 MICROSECOND")
+        # Evaluation instants are multiples of the step; windows start at the epoch plus an offset,
+        # so the offset makes every window end on one of those instants.
+        offset = (step_seconds - sampled % step_seconds) % step_seconds
+        w = F.window(shifted, f"{sampled} seconds", f"{step_seconds} seconds", f"{offset} seconds")
         counts = df.groupBy(w.alias("w"), label.alias("label")).agg(F.count(F.lit(1)).alias("delta"))
         increase = F.col("delta") * F.lit(range_seconds / sampled)
         value = increase / F.lit(float(range_seconds)) if per_second else increase
