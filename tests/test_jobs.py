@@ -168,3 +168,28 @@ def test_scrape_compatible_rates_match_sampled_counters(spark, tmp_path):
     assert got.keys() == want.keys()
     for key, value in want.items():
         assert got[key] == pytest.approx(value)
+
+
+def test_monitoring_timeline_ages_and_figures(spark):
+    import datetime as dt
+
+    from zonecast.operators import telemetry as tel
+    from zonecast.sources.tables import MONITOR_REPORTS
+
+    written = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up monitoring summaries, including a malformed one and non-finite figures.
+    reports = spark.createDataFrame([
+        (1, written, '{"evaluated_at": "2025-03-01T11:59:50+00:00", "recent_mae": 2.5, "reference_mae": 2.0, '
+                     '"threshold_mae": 2.5}'),
+        (2, written, '{"evaluated_at": "2025-03-01T14:00:30+02:00", "recent_mae": NaN, "reference_mae": 2.0, '
+                     '"threshold_mae": Infinity}'),
+        (3, written, '{"evaluated_at": "2025-03-01T12:05:00+00:00", "recent_mae": 1.0}'),
+        (4, written, "not a document"),
+        (5, written, '{"recent_mae": 1.0}'),
+    ], MONITOR_REPORTS)
+    rows = {r["report_id"]: r for r in tel.monitoring_timeline(reports, dt.datetime(2025, 3, 1, 12, 0, 0)).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert rows[1]["age_seconds"] == 10.0 and rows[1]["recent_mae"] == 2.5 and rows[1]["threshold_mae"] == 2.5
+    assert rows[2]["age_seconds"] == 0.0  # 12:00:30 UTC is after the reference instant
+    assert rows[2]["recent_mae"] is None and rows[2]["threshold_mae"] is None and rows[2]["reference_mae"] == 2.0
+    assert rows[3]["age_seconds"] == 0.0 and rows[3]["reference_mae"] is None
