@@ -454,12 +454,19 @@ class PoissonBoosting:
     """Estimator: ``fit(df)`` returns a :class:`PoissonBoostingModel`."""
 
     def __init__(self, features: list[str], target: str, categorical: str | None = None,
-                 params: BoostingParams | None = None, key_columns: list[str] | None = None):
+                 params: BoostingParams | None = None, key_columns: list[str] | None = None,
+                 edges: dict[str, list[float]] | None = None):
         self.features = list(features)
         self.target = target
         self.categorical = categorical
         self.params = params or BoostingParams()
         self.key_columns = key_columns or []
+        self.edges = edges
+
+    def bin_edges(self, df: DataFrame) -> dict[str, list[float]]:
+        """Bucket edges of the numeric features; estimators fitted on the same table may share them."""
+        numeric = [c for c in self.features if c != self.categorical]
+        return _quantile_edges(df, numeric, self.params.max_bins)
 
     def fit(self, df: DataFrame) -> PoissonBoostingModel:
         p = self.params
@@ -468,10 +475,19 @@ class PoissonBoosting:
         keys = [c for c in self.key_columns if c not in self.features]
         data = df.select(*self.features, y.alias("__y"), *keys)
 
+        # Numeric features are hashed as doubles here and after bucketing alike, so both see one holdout.
+        hold_keys = [F.col(c).cast("double") if c in numeric else F.col(c) for c in (self.key_columns or self.features)]
+        hold = (F.abs(F.xxhash64(F.lit(p.seed), *hold_keys)) % 10_000) < int(p.validation_fraction * 10_000)
+        # One pass for the checks, the row count, the distinct categories and the mean target of the
+        # rows kept for training under either holdout choice (it depends on the row count).
+        category = F.col(self.categorical).cast("bigint") if self.categorical else F.lit(None).cast("bigint")
         stats = data.agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("__y").alias("s"),
             F.count_if(F.col("__y").isNull() | F.isnan("__y") | (F.abs("__y") == math.inf) | (F.col("__y") < 0)).alias("bad"),
+            # The categorical feature is a dimension key (zone ids), so its distinct values are bounded.
+            F.collect_set(category).alias("categories"),
+            F.avg(F.when(~hold, F.col("__y"))).alias("mean_kept"),
         ).first()
         if stats["n"] == 0:
             raise ValueError("cannot fit on an empty table")
@@ -481,14 +497,8 @@ class PoissonBoosting:
             raise ValueError("all targets are zero; a Poisson model needs some positive target")
         n_rows = int(stats["n"])
 
-        edges = _quantile_edges(data, numeric, p.max_bins)
-        categories: list[int] = []
-        if self.categorical:
-            # The categorical feature is a dimension key (zone ids), so its distinct values are bounded.
-            categories = sorted(
-                int(r[0]) for r in data.select(F.col(self.categorical).cast("bigint")).distinct().collect()
-                if r[0] is not None
-            )
+        edges = self.edges if self.edges is not None else _quantile_edges(data, numeric, p.max_bins)
+        categories: list[int] = sorted(int(c) for c in stats["categories"]) if self.categorical else []
         binned = Bucketizer(
             splitsArray=[edges[c] for c in numeric], inputCols=numeric,
             outputCols=[_bin_col(c) for c in numeric], handleInvalid="keep",
@@ -499,10 +509,8 @@ class PoissonBoosting:
             position = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col(self.categorical).cast("bigint"))
             binned = binned.withColumn(_bin_col(self.categorical), (position - 1).cast("bigint"))
         use_holdout = n_rows > p.early_stopping_rows
-        hold_keys = [F.col(c) for c in (self.key_columns or self.features)]
-        hold = (F.abs(F.xxhash64(F.lit(p.seed), *hold_keys)) % 10_000) < int(p.validation_fraction * 10_000)
         binned = binned.withColumn("__val", hold if use_holdout else F.lit(False))
-        mean_y = binned.where(~F.col("__val")).agg(F.avg("__y")).first()[0]
+        mean_y = stats["mean_kept"] if use_holdout else stats["s"] / n_rows
         base = math.log(float(mean_y))
 
         n_bins = max(p.max_bins + 2, len(categories) + 1)

@@ -69,6 +69,7 @@ class TrainingContext:
         # not cached in the session: a later run that rewrites the snapshot at this path must not be
         # served the rows cached from this one.
         self.train, self.validation = ev.split_at(snapshot, self.boundary)
+        self._edges: dict[int, dict[str, list[float]]] = {}
         self.train_rows = self.train.count()
         self.validation_rows = self.validation.count()
         if not self.train_rows or not self.validation_rows:
@@ -81,9 +82,12 @@ class TrainingContext:
         path = work_path(self.spark, "models", key)
         if read_manifest(self.spark, path + "_info") is not None:
             return PoissonBoostingModel.load(self.spark, path)
-        model = PoissonBoosting(MODEL_FEATURES, TARGET, "zone_id", params, key_columns=["zone_id", "timestamp"]).fit(
-            self.train
-        )
+        estimator = PoissonBoosting(MODEL_FEATURES, TARGET, "zone_id", params, key_columns=["zone_id", "timestamp"])
+        # Candidates trained on this split with the same bin count share one set of bin edges.
+        if params.max_bins not in self._edges:
+            self._edges[params.max_bins] = estimator.bin_edges(self.train)
+        estimator.edges = self._edges[params.max_bins]
+        model = estimator.fit(self.train)
         model.save(self.spark, path)
         write_manifest(self.spark, path + "_info", {
             "snapshot_fingerprint": self.fingerprint, "features": MODEL_FEATURES, "params": params.__dict__,
