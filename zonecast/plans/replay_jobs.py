@@ -45,22 +45,26 @@ class ReplayStore:
         self.demand = root + "/demand"
         self.features = root + "/features"
 
-    def land(self, lines: DataFrame) -> None:
-        """Append lines not landed before (by batch_id, line_no)."""
+    def land(self, lines: DataFrame, days: list) -> None:
+        """Append lines not landed before (by batch_id, line_no).
+
+        ``days`` are the delivery's batch dates. A redelivered line is an exact
+        copy, so only the landed keys of those days are read.
+        """
         fresh = B.distinct_lines(lines.select(*TRIP_BATCHES.fieldNames()))
         landed = try_read_parquet(self.spark, self.landing)
         if landed is not None:
-            fresh = fresh.join(landed.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
+            known = landed.where(F.col("batch_date").isin(*days) | F.col("batch_date").isNull())
+            fresh = fresh.join(known.select("batch_id", "line_no"), ["batch_id", "line_no"], "left_anti")
         # Contiguous ranges of (day, batch, line) per task: few files per day, and a large day still spreads.
         fresh.repartitionByRange("batch_date", "batch_id", "line_no").write.mode("append").partitionBy(
             "batch_date").parquet(self.landing)
 
     def recompute_days(self, days: list, zones: DataFrame) -> None:
         """Validate, publish or withdraw, and re-count every touched day from all its landed lines."""
-        days = self.spark.createDataFrame([(d,) for d in days], "date date")
-        lines = self.spark.read.parquet(self.landing).join(
-            days.select(F.col("date").alias("batch_date")), "batch_date", "left_semi"
-        )
+        # A literal list of the touched days prunes the landing table to their partitions (a semi join
+        # with a local table would scan every landed day).
+        lines = self.spark.read.parquet(self.landing).where(F.col("batch_date").isin(*days))
         validation = B.validate_batches(lines)
         status = B.day_status(validation).persist()
         try:
@@ -111,7 +115,7 @@ class ReplayStore:
         outcome never depends on cached intermediate results.
         """
         days = sorted(r[0] for r in lines.select("batch_date").distinct().collect() if r[0] is not None)
-        self.land(lines)
+        self.land(lines, days)
         if days:
             self.recompute_days(days, zones)
             self.refresh_features(days[0])
