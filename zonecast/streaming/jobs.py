@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import config as C
@@ -154,14 +154,18 @@ class EvaluationStore:
     def __init__(self, spark: SparkSession, data_dir: str, kind: str):
         self.spark = spark
         t = Tables(spark, data_dir)
-        self.root = work_path(spark, kind, dataset_key(t.path("prediction_log"), t.path("trips"), t.path("zone_lookup")))
+        key = dataset_key(t.path("prediction_log"), t.path("trips"), t.path("zone_lookup"))
+        # Landed rows are partitioned by day, so a refresh reads only the days it recomputes.
+        self.root = work_path(spark, kind, "by-day", key)
         self.zones = borough_zones(t.zone_lookup).persist()
         self.trips = self.root + "/trips"
         self.log = self.root + "/log"
         self.evaluations = self.root + "/evaluations"
 
-    def land(self, batch: DataFrame, batch_id: int, path: str) -> None:
-        _write_batch(batch, batch_id, path)
+    def land(self, batch: DataFrame, batch_id: int, path: str, day: Column) -> None:
+        """Write one micro-batch idempotently: a replayed batch id replaces its own (day, batch) partitions."""
+        (batch.withColumn("day", day).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(path))
 
     def refresh(self, days: list) -> None:
         """Recompute demand and evaluations of the given target days from everything landed so far."""
@@ -175,10 +179,11 @@ class EvaluationStore:
         lo, hi = max(lo, C.HISTORY_START), min(hi, C.HISTORY_END)
         if lo > hi:
             return
-        demand = dense_demand(trips.drop("batch_id"), self.zones, lo, hi).withColumn("date", F.to_date("timestamp"))
+        lo_day, hi_day = F.lit(str(lo)).cast("date"), F.lit(str(hi)).cast("date")
+        trips = trips.where(F.col("day").between(lo_day, hi_day)).drop("batch_id", "day")
+        demand = dense_demand(trips, self.zones, lo, hi).withColumn("date", F.to_date("timestamp"))
         demand = demand.join(self.spark.createDataFrame([(d,) for d in days], "date date"), "date", "left_semi")
-        latest = M.latest_predictions(log.drop("batch_id").where(F.to_date("target_datetime").between(
-            F.lit(str(lo)).cast("date"), F.lit(str(hi)).cast("date"))))
+        latest = M.latest_predictions(log.where(F.col("day").between(lo_day, hi_day)).drop("batch_id", "day"))
         ev = M.evaluation_table(latest, demand).withColumn("date", F.to_date("target_datetime"))
         (ev.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(self.evaluations))
@@ -196,7 +201,7 @@ class EvaluationStore:
         def on_trips(batch: DataFrame, batch_id: int) -> None:
             batch = batch.select("tpep_pickup_datetime", "PULocationID").persist()
             try:
-                self.land(batch, batch_id, self.trips)
+                self.land(batch, batch_id, self.trips, F.to_date("tpep_pickup_datetime"))
                 days = [r[0] for r in batch.select(F.to_date("tpep_pickup_datetime")).distinct().collect() if r[0]]
                 self.refresh(days)
             finally:
@@ -207,7 +212,7 @@ class EvaluationStore:
         def on_log(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                self.land(batch, batch_id, self.log)
+                self.land(batch, batch_id, self.log, F.to_date("target_datetime"))
                 days = [r[0] for r in batch.select(F.to_date("target_datetime")).distinct().collect() if r[0]]
                 self.refresh(days)
             finally:
