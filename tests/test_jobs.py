@@ -193,3 +193,21 @@ def test_monitoring_timeline_ages_and_figures(spark):
     assert rows[2]["age_seconds"] == 0.0  # 12:00:30 UTC is after the reference instant
     assert rows[2]["recent_mae"] is None and rows[2]["threshold_mae"] is None and rows[2]["reference_mae"] == 2.0
     assert rows[3]["age_seconds"] == 0.0 and rows[3]["reference_mae"] is None
+
+
+def test_backfill_extends_published_days_like_a_fresh_build(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from zonecast.plans.demand_jobs import historical_backfill
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    root = str(tmp_path / "demand")
+    first = rows(historical_backfill(spark, small_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 10), output_root=root))
+    extended = rows(historical_backfill(spark, small_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 20), output_root=root))
+    rerun = rows(historical_backfill(spark, small_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 20), output_root=root))
+    fresh = rows(historical_backfill(spark, small_dir, dt.date(2025, 1, 1), dt.date(2025, 1, 20),
+                                     output_root=str(tmp_path / "fresh")))
+    assert extended == fresh == rerun
+    assert len(first) * 2 == len(fresh)

@@ -71,7 +71,15 @@ def historical_backfill(
     """
     t = Tables(spark, data_dir)
     root = output_root or work_path(spark, "demand", dataset_key(t.path("trips"), t.path("zone_lookup")))
-    rows = inputs.demand(spark, data_dir, start, end, borough).withColumn("date", F.to_date("timestamp"))
+    first, last = start, end
+    published = try_read_parquet(spark, root)
+    if not force and published is not None and "date" in published.columns:
+        # Narrow the trip scan to the span of days still missing; a rerun with nothing missing reads no trips.
+        span = missing_demand_days(published, start, end).agg(F.min("date"), F.max("date")).first()
+        if span[0] is None:
+            return read_published_demand(spark, root, start, end)
+        first, last = span[0], span[1]
+    rows = inputs.demand(spark, data_dir, first, last, borough).withColumn("date", F.to_date("timestamp"))
     write_day_partitions(spark, rows, root, "date", force=force, sort_within=["timestamp", "zone_id"])
     return read_published_demand(spark, root, start, end)
 
