@@ -2,14 +2,16 @@
 
 Jobs that publish tables (day partitions, snapshots, models, manifests) write
 under the folder named by ``spark.checkpoint.dir``. On a cluster that setting
-points at shared storage; the library only reads it and never invents a
-machine-local location.
+points at shared storage; the library never invents a machine-local location
+there.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,8 +58,17 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for published tables, taken from ``spark.checkpoint.dir``."""
+    """The shared folder for published tables, taken from ``spark.checkpoint.dir``.
+
+    Where the setting is missing, a session that runs on this machine alone gets
+    a new temporary folder for its lifetime; on a cluster there is no such
+    folder that all executors see, so the job is refused.
+    """
     directory = spark.conf.get(CHECKPOINT_CONF, None)
+    if not directory and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        directory = tempfile.mkdtemp(prefix="zonecast-")
+        spark.conf.set(CHECKPOINT_CONF, directory)
+        spark.sparkContext.setCheckpointDir(directory)
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs that publish tables"

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from zonecast.session import apply_job_settings
+
 TRIPS = T.StructType(
     [
         T.StructField("VendorID", T.IntegerType()),
@@ -123,7 +125,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its fixed schema."""
+    """Read one input table with its fixed schema, under the settings that every job relies on."""
+    apply_job_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
