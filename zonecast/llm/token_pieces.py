@@ -63,21 +63,22 @@ class WordTokenizer:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def words(self, text: str) -> tuple[list[bytes], list[bytes]]:
+        """The words of a text and the ids of each as little-endian unsigned 32-bit numbers."""
+        if "\u03a3" not in text and "<|" not in text:  # a capital sigma's lower case depends on its place
+            text = text.lower()
+        words = text.encode("utf-8", "replace").split()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            fresh = {w: self._word(w) for w, i in zip(words, ids) if i is None}
+            ids = [fresh[w] if i is None else i for w, i in zip(words, ids)]
+            if len(self.known) < CACHED_WORDS:
+                self.known.update(fresh)
+        return words, ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        out = []
-        for text in texts:
-            if "\u03a3" not in text and "<|" not in text:  # a capital sigma's lower case depends on its place
-                text = text.lower()
-            words = text.encode("utf-8", "replace").split()
-            ids = list(map(self.known.get, words))
-            if None in ids:
-                fresh = {w: self._word(w) for w, i in zip(words, ids) if i is None}
-                ids = [fresh[w] if i is None else i for w, i in zip(words, ids)]
-                if len(self.known) < CACHED_WORDS:
-                    self.known.update(fresh)
-            out.append(b"".join(ids))
-        return out
+        """The ids of each text, joined."""
+        return [b"".join(self.words(text)[1]) for text in texts]
 
 
 def token_pieces(
