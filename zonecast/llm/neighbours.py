@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.tables import table, written
 
-SAMPLE = 8_000
+SAMPLE = 5_000
 GRAPH_NEIGHBOURS = 10
 ROW_BLOCK, QUERY_BLOCK = 20_000, 2_000
 
@@ -27,8 +27,8 @@ ROW_BLOCK, QUERY_BLOCK = 20_000, 2_000
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other rows of each row."""
     norms, near = (vectors**2).sum(1), []
-    for start in range(0, len(vectors), 1000):
-        block = vectors[start : start + 1000]
+    for start in range(0, len(vectors), 250):
+        block = vectors[start : start + 250]
         distance = norms[None, :] - 2 * block @ vectors.T
         distance[np.arange(len(block)), start + np.arange(len(block))] = np.inf
         near.append(np.argpartition(distance, k - 1, axis=1)[:, :k])
