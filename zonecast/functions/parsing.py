@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pickup text layouts accepted from daily drops: date, a space or 'T', time to the second.
-PICKUP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Zone text: digits with an optional sign and an optional decimal fraction.
-ZONE_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PICKUP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Zone text: digits with an optional sign; a decimal fraction may hold zeros only.
+ZONE_TEXT_PATTERN = r"^([+-]?[0-9]+)(\.0+)?\z"
 # Request target layouts: date, 'T' or a space, time, optional fraction of a second.
-TARGET_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TARGET_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # A trailing UTC designator or numeric offset.
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+OFFSET_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,9 +40,7 @@ def parse_pickup_text(text: Column | str) -> Column:
 def parse_zone_text(text: Column | str) -> Column:
     """Zone text as a whole number: ``'161.0'`` is 161; ``'161.5'``, ``'1e2'``, ``'NaN'`` and junk are null."""
     t = F.trim(_col(text))
-    as_decimal = t.try_cast("decimal(38,9)")
-    whole = t.rlike(ZONE_TEXT_PATTERN) & (as_decimal == F.floor(as_decimal))
-    return F.when(whole, as_decimal.try_cast("bigint"))
+    return F.when(t.rlike(ZONE_TEXT_PATTERN), F.regexp_extract(t, ZONE_TEXT_PATTERN, 1).try_cast("bigint"))
 
 
 def parse_target_text(text: Column | str) -> Column:
@@ -52,3 +50,8 @@ def parse_target_text(text: Column | str) -> Column:
 
 def has_offset_suffix(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike(OFFSET_SUFFIX_PATTERN), F.lit(False))
+
+
+def has_fraction(text: Column | str) -> Column:
+    """Whether the text ends in a fraction of a second other than zero, however small."""
+    return F.coalesce(_col(text).rlike(r"\.[0-9]*[1-9][0-9]*\z"), F.lit(False))

@@ -49,7 +49,7 @@ class BoostingParams:
     seed: int = 42
     max_bins: int = 255
     min_samples_leaf: int = 20
-    early_stopping_rows: int = 10_000
+    early_stopping: bool = False
     validation_fraction: float = 0.1
     n_iter_no_change: int = 10
     tol: float = 1e-7
@@ -479,7 +479,7 @@ class PoissonBoosting:
         hold_keys = [F.col(c).cast("double") if c in numeric else F.col(c) for c in (self.key_columns or self.features)]
         hold = (F.abs(F.xxhash64(F.lit(p.seed), *hold_keys)) % 10_000) < int(p.validation_fraction * 10_000)
         # One pass for the checks, the row count, the distinct categories and the mean target of the
-        # rows kept for training under either holdout choice (it depends on the row count).
+        # rows kept for training, with and without a holdout.
         category = F.col(self.categorical).cast("bigint") if self.categorical else F.lit(None).cast("bigint")
         stats = data.agg(
             F.count(F.lit(1)).alias("n"),
@@ -508,7 +508,7 @@ class PoissonBoosting:
             cat_feature = self.features.index(self.categorical)
             position = F.array_position(F.array(*[F.lit(c) for c in categories]), F.col(self.categorical).cast("bigint"))
             binned = binned.withColumn(_bin_col(self.categorical), (position - 1).cast("bigint"))
-        use_holdout = n_rows > p.early_stopping_rows
+        use_holdout = p.early_stopping
         binned = binned.withColumn("__val", hold if use_holdout else F.lit(False))
         mean_y = stats["mean_kept"] if use_holdout else stats["s"] / n_rows
         base = math.log(float(mean_y))

@@ -109,11 +109,17 @@ def status_column(count: Column, mae: Column, threshold: Column, min_samples: in
     return (
         F.when(count == 0, F.lit("not_evaluated"))
         .when(count < min_samples, F.lit("insufficient_samples"))
-        .when(mae > threshold, F.lit("retrain_recommended"))
+        .when((mae > threshold) & ~F.isnan(mae), F.lit("retrain_recommended"))
         .otherwise(F.lit("within_threshold"))
     )
 
 
+def _mean_of_numbers(column: str) -> Column:
+    """The mean without nulls and NaN: null for no rows, NaN if no row has a number."""
+    mean = F.avg(F.when(~F.isnan(column), F.col(column)))
+    return F.when(F.count(F.lit(1)) > 0, F.coalesce(mean, F.lit(float("nan"))))
+
+
 def summarize_recent(
     recent: DataFrame,
     reference_mae: float,
@@ -123,8 +129,9 @@ def summarize_recent(
     """One summary row over the recent evaluation rows (one row even when there are none)."""
     agg = recent.agg(
         F.count(F.lit(1)).alias("evaluation_count"),
-        F.avg("absolute_error").alias("recent_mae"),
-        F.sqrt(F.avg("squared_error")).alias("recent_rmse"),
+        # One prediction that isn't a number must neither hide the others' error nor start a retrain.
+        _mean_of_numbers("absolute_error").alias("recent_mae"),
+        F.sqrt(_mean_of_numbers("squared_error")).alias("recent_rmse"),
         F.max("target_datetime").alias("latest_target_datetime"),
     )
     threshold = F.lit(float(reference_mae) * float(multiplier))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.parsing import has_offset_suffix, parse_target_text
+from zonecast.functions.parsing import has_fraction, has_offset_suffix, parse_target_text
 from zonecast.functions.timecols import hour_floor
 
 
@@ -24,7 +24,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.when(F.col("zone_id").isNull() | (F.col("zone_id") <= 0), F.lit("invalid_zone"))
         .when(has_offset_suffix(text), F.lit("has_timezone"))
         .when(parsed.isNull(), F.lit("invalid_time"))
-        .when(parsed != hour_floor(parsed), F.lit("not_on_hour"))
+        .when((parsed != hour_floor(parsed)) | has_fraction(text), F.lit("not_on_hour"))
         .otherwise(F.lit("accepted"))
     )
     checked = requests.select("request_id", F.col("zone_id").cast("bigint").alias("zone_id"),

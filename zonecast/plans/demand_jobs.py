@@ -70,7 +70,7 @@ def historical_backfill(
     only its own days. Returns the published rows of the requested range.
     """
     t = Tables(spark, data_dir)
-    root = output_root or work_path(spark, "demand", dataset_key(t.path("trips"), t.path("zone_lookup")))
+    root = output_root or work_path(spark, "demand", dataset_key(t.path("trips"), t.path("zone_lookup")), borough.strip().lower())
     first, last = start, end
     published = try_read_parquet(spark, root)
     if not force and published is not None and "date" in published.columns:
@@ -134,8 +134,8 @@ def feature_build(
     """
     t = Tables(spark, data_dir)
     key = dataset_key(t.path("trips"), t.path("zone_lookup"))
-    demand_root = work_path(spark, "demand", key)
-    historical_backfill(spark, data_dir, start, end, borough, output_root=demand_root)
+    demand_root = work_path(spark, "demand", key, borough.strip().lower())
+    historical_backfill(spark, data_dir, start, end, borough, force=force, output_root=demand_root)
     published = spark.read.parquet(demand_root).where(
         F.col("date").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
     )
@@ -145,7 +145,7 @@ def feature_build(
 
     inputs_fp = day_fingerprints(published, "date", ["timestamp", "zone_id", "zone", "trip_count"])
     fp_rows = sorted((str(r["date"]), r["fingerprint"]) for r in inputs_fp.collect())
-    feature_root = work_path(spark, "features", key)
+    feature_root = work_path(spark, "features", key, borough.strip().lower())
     manifest_path = feature_root + "_manifest"
     manifest = read_manifest(spark, manifest_path)
     wanted = {

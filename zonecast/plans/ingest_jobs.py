@@ -20,7 +20,16 @@ from zonecast.session import dataset_key, work_path
 from zonecast.sources.storage import read_manifest, write_day_partitions, write_manifest
 from zonecast.sources.tables import TRIPS, Tables
 
-CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+#: A value comes back as it was written: padded and empty text, quotes and line breaks included.
+CSV_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": "true",
+}
 MONTH_PATTERN = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
 
 
@@ -155,7 +164,9 @@ def bootstrap_months(
         }
     }
     write_manifest(spark, root + "_manifest", document)
-    written = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root).where(F.col("month").isin(*months))
+    written = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+    # A month that has lost all its trips may still have an older folder.
+    written = written.where(F.col("month").isin(*[m for m in months if m in fps]))
     return written.select("month", "tpep_pickup_datetime", "PULocationID")
 
 
@@ -215,7 +226,7 @@ def daily_release(
     spine = spark.range(1).select(
         F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("date")
     )
-    empty_days = [str(r[0]) for r in spine.join(rows.select("date"), "date", "left_anti").limit(5).collect()]
+    empty_days = [str(r[0]) for r in spine.join(rows.select("date").distinct(), "date", "left_anti").limit(5).collect()]
     if empty_days:
         raise ValueError(f"no trips to release for days: {', '.join(sorted(empty_days))}")
     root = work_path(spark, "daily_trips", dataset_key(t.path("trips"), t.path("zone_lookup")))

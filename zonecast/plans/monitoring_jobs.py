@@ -203,13 +203,16 @@ def model_monitoring(
 MODEL_MONITORING_SQL = f"""
 WITH c AS (SELECT model_version, validation_mae AS ref FROM model_versions WHERE alias = 'champion'),
 r AS (SELECT * FROM ({RECENT_WINDOW_SQL}) WHERE model_version = (SELECT model_version FROM c)),
-a AS (SELECT count(*) AS n, avg(absolute_error) AS mae, sqrt(avg(squared_error)) AS rmse, max(target_datetime) AS latest FROM r)
+b AS (SELECT count(*) AS n, avg(absolute_error) FILTER (WHERE NOT isnan(absolute_error)) AS mae,
+  sqrt(avg(squared_error) FILTER (WHERE NOT isnan(squared_error))) AS rmse, max(target_datetime) AS latest FROM r),
+a AS (SELECT n, latest, CASE WHEN n > 0 THEN coalesce(mae, 'NaN'::DOUBLE) END AS mae,
+  CASE WHEN n > 0 THEN coalesce(rmse, 'NaN'::DOUBLE) END AS rmse FROM b)
 SELECT (SELECT model_version FROM c) AS model_version, CAST(n AS BIGINT) AS evaluation_count, mae AS recent_mae,
   rmse AS recent_rmse, (SELECT ref FROM c) AS reference_mae, (SELECT ref FROM c) * 1.25 AS threshold_mae,
   CASE WHEN n = 0 THEN 'not_evaluated' WHEN n < 100 THEN 'insufficient_samples'
-       WHEN mae > (SELECT ref FROM c) * 1.25 THEN 'retrain_recommended' ELSE 'within_threshold' END AS evaluation_status,
-  coalesce(n >= 100 AND mae > (SELECT ref FROM c) * 1.25, false) AS retrain_recommended,
+       WHEN (mae > (SELECT ref FROM c) * 1.25 AND NOT isnan(mae)) THEN 'retrain_recommended' ELSE 'within_threshold' END AS evaluation_status,
+  coalesce(n >= 100 AND (mae > (SELECT ref FROM c) * 1.25 AND NOT isnan(mae)), false) AS retrain_recommended,
   latest AS latest_target_datetime,
-  CASE WHEN n >= 100 AND mae > (SELECT ref FROM c) * 1.25 THEN 'retrain' ELSE 'not_needed' END AS decision
+  CASE WHEN n >= 100 AND (mae > (SELECT ref FROM c) * 1.25 AND NOT isnan(mae)) THEN 'retrain' ELSE 'not_needed' END AS decision
 FROM a
 """

@@ -13,17 +13,18 @@ from zonecast.operators.zones import borough_zones
 from zonecast.plans.ingest_jobs import PARSED_LINES_SQL
 from zonecast.plans.monitoring_jobs import EVALUATION_TABLE_SQL, MODEL_MONITORING_SQL, champion_row, monitoring_summary
 from zonecast.plans.replay_jobs import DAILY_REPLAY_SQL, DEMAND_COLUMNS, replay_store
-from zonecast.session import dataset_key, work_path
+from zonecast.session import apply_job_settings, dataset_key, work_path
 from zonecast.sources.storage import try_read_parquet
 from zonecast.sources.tables import SCHEMAS, Tables
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table as a file stream: new files named ``<name>.parquet`` or ``<name>*.parquet`` in ``data_dir``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A table as a file stream: the file or folder ``<name>.parquet`` in ``data_dir``, and later ``<name>*.parquet``."""
+    apply_job_settings(spark)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(query_writer, checkpoint: str) -> None:
@@ -80,10 +81,11 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, lateness: str = "30
     root = work_path(spark, "stream_hourly_counts", dataset_key(Tables(spark, data_dir).path("trip_batches")))
     lines = B.parsed_lines(read_stream(spark, data_dir, "trip_batches", files_per_trigger))
     valid = lines.where(F.col("pickup").isNotNull() & F.col("zone_value").isNotNull())
-    # Watermarks need an instant; the wall-clock pickup is read as UTC, which keeps hour boundaries.
+    # The wall-clock pickup is read as UTC, which keeps hour boundaries. The watermark follows the time of
+    # arrival: a pickup dated far ahead would move it past all lines that come later.
     timed = valid.withColumn("event_time", F.col("pickup").cast("string").cast("timestamp"))
     counts = (
-        timed.withWatermark("event_time", lateness)
+        timed.withWatermark("arrived_at", lateness)
         .dropDuplicatesWithinWatermark(["batch_id", "line_no"])
         .groupBy(F.window("event_time", "1 hour").start.alias("hour"), F.col("zone_value").alias("zone_id"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
