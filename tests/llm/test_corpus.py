@@ -116,7 +116,7 @@ def test_byte_pairs_match_the_library_and_decode_back(spark, odd_docs):
     import tiktoken
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(spark, file), special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.read_ranks(file), special_tokens={})
     more = spark.createDataFrame([(99, "Hello  world's\n\n \x1c# a\x85\xa0b été 12½ 日本 ")], "doc_id long, text string")
     docs = odd_docs.select("doc_id", "text").union(more)
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}

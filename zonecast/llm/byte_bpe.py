@@ -1,14 +1,14 @@
 """Byte-level BPE encoding and decoding with ranked merges in Spark functions.
 
 A text is split by a fixed pattern and each match is encoded by itself: its bytes
-are joined pairwise, always the pair whose joined bytes have the lowest rank. Here
-an ``aggregate`` over the byte array of each distinct match folds these merges,
-reading the ranks from a literal map. Bytes are written in hex, so that joined
-bytes are joined strings.
-
-Matches that are frequent in the corpus are encoded once, for all rows; of the
-others, each row encodes its own, once for each distinct one. Decoding looks up
-the bytes of every id and concatenates them.
+are joined pairwise, always the pair whose joined bytes have the lowest rank. An
+``aggregate`` over the byte array of each distinct match folds these merges, reading
+the ranks from a literal table. A token's id is its rank, so the table gives for the
+ids of two neighbours the id that they join to.
+
+Each task numbers the different matches that it meets and folds each of them once;
+texts travel as these numbers, which are replaced by ids behind the fold. Nothing is
+shuffled. Decoding looks up the bytes of every id and concatenates them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import hashlib
 import json
 import os
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,177 +27,197 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm.tables import table, written
+from zonecast.llm.tables import table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode white space, as the body of a character class.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it: no match of PATTERN reaches across the border of two units.
 UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-BUCKETS = 1 << 14
-FREQUENT = 150_000
-CACHED_UNITS = 400_000
+BUCKETS = 262_139
+#: A task forgets its matches, and numbers anew, once it has met this many.
+TASK_MATCHES = 400_000
 LONG_BYTES = 400
 
 
-def read_ranks(spark: SparkSession, ranks_file: str) -> dict[bytes, int]:
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
     """The ranks of a file with a base64 token and its rank on each line."""
-    lines = open(ranks_file, "rb").read().split(b"\n")
-    return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
-
-
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal.
-
-    Spark searches a map from its start, so the map is dealt into small ones by
-    the checksum of the key, a token in hex.
-    """
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for token, rank in ranks.items():
-        key = token.hex().upper()
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-
-
-def _bound(value: Column, use: callable) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def encoded_all(words: Column, ranks: dict[bytes, int]) -> Column:
-    """The ids of each string of an array column; the plan holds the rank map once."""
-    return _bound(rank_map(ranks), lambda held: F.transform(words, lambda word: encoded(word, held)))
-
-
-def encoded(word: Column, ranks: Column) -> Column:
-    """The ids of a string, encoded as one match by the ranks of :func:`rank_map`."""
-
-    def rank(key: Column) -> Column:
-        return F.try_element_at(F.get(ranks, (F.crc32(key.cast("binary")) % BUCKETS).cast("int")), key)
-
-    def pairs(parts: Column) -> Column:
-        return F.when(
-            F.size(parts) > 1,
-            F.transform(F.sequence(F.lit(0), F.greatest(F.size(parts) - 2, F.lit(0))), lambda i: rank(F.concat(F.get(parts, i), F.get(parts, i + 1)))),
-        ).otherwise(F.array().cast("array<int>"))
-
-    def merged(state: Column, at: Column) -> Column:
-        """Join the parts at ``at`` and the next one, counted from 1, and rank the two pairs that this makes."""
-        parts, known = state["parts"], state["ranks"]
-        joined = F.concat(F.get(parts, at - 1), F.get(parts, at))
-        before = F.when(at > 1, F.array(rank(F.concat(F.get(parts, at - 2), joined)))).otherwise(F.array().cast("array<int>"))
-        after = F.when(at + 1 < F.size(parts), F.array(rank(F.concat(joined, F.get(parts, at + 1))))).otherwise(F.array().cast("array<int>"))
-        rest = F.lit(1 << 30)
-        return F.struct(
-            F.concat(F.slice(parts, F.lit(1), at - 1), F.array(joined), F.slice(parts, at + 2, rest)).alias("parts"),
-            F.concat(F.slice(known, F.lit(1), F.greatest(at - 2, F.lit(0))), before, after, F.slice(known, at + 2, rest)).alias("ranks"),
-        )
+    with open(ranks_file, "rb") as source:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, source))}
+
+
+#: The pairs of ids that can be joined, in lists by the pair's key: a null, then each key followed by the joined id.
+JOINED = "get(get(held, int({key} % {buckets})), int(array_position(get(held, int({key} % {buckets})), {key})))"
+
+#: Joins the pair of the lowest rank, the place of which is ``at``. A border at each end gives every pair two neighbours.
+STEP = """
+get(transform(array(int(array_position(state.pairs, array_min(state.pairs)))), at -> if(at is null, state, struct(
+  concat(slice(state.parts, 1, at - 1), array(get(state.pairs, at - 1)), slice(state.parts, at + 2, 1000000000)) as parts,
+  concat(
+    slice(state.pairs, 1, at - 2),
+    array({before}, {after}),
+    slice(state.pairs, at + 2, 1000000000)
+  ) as pairs
+))), 0)
+"""
 
-    def step(state: Column, _: Column) -> Column:
-        least = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int")
-        return _bound(least, lambda at: F.when(at.isNull(), state).otherwise(merged(state, at)))
+#: The ids of each word of the array column ``words``; a word is the array of the ids of its bytes, as bigint.
+FOLD = """
+get(transform(array(from_json('{table}', 'array<array<bigint>>')), held -> transform(words, word -> aggregate(
+  slice(word, 1, {steps}),
+  get(transform(array(concat(array({border}L), word, array({border}L))), parts ->
+    struct(parts, transform(parts, (part, i) -> {pair}) as pairs)), 0),
+  (state, byte) -> {step},
+  state -> slice(state.parts, 2, size(state.parts) - 2)
+))), 0)
+"""
 
-    def folded(parts: Column) -> Column:
-        start = F.struct(parts.alias("parts"), pairs(parts).alias("ranks"))
-        return F.aggregate(parts, start, step, lambda state: F.transform(state["parts"], rank))
 
-    return _bound(F.regexp_extract_all(F.hex(word.cast("binary")), F.lit("(..)"), 1), folded)
+def folded(ranks: dict[bytes, int]) -> Column:
+    """:data:`FOLD` for the given ranks."""
+    border = max(ranks.values()) + 1
+    lists: list[list[int | None] | None] = [None] * BUCKETS
+    for token, joined in ranks.items():
+        for at in range(1, len(token)):
+            left, right = ranks.get(token[:at]), ranks.get(token[at:])
+            if left is not None and right is not None:
+                key = (left + 1) * (border + 1) + right
+                lists[key % BUCKETS] = [*(lists[key % BUCKETS] or [None]), key, joined]
 
+    def pair(left: str, right: str) -> str:
+        return JOINED.format(key=f"(({left} + 1) * {border + 1}L + {right})", buckets=BUCKETS)
 
-def frequent_matches(docs: DataFrame, text_col: str, limit: int) -> DataFrame:
-    """The ``limit`` most frequent matches of the split pattern over all rows."""
-    matches = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(f"(?U){PATTERN}"), 0)).alias("match"))
-    counts = matches.groupBy("match").count().filter("count > 1")
-    return counts.orderBy(F.desc("count"), "match").limit(limit).select("match")
+    least = "get(state.pairs, at - 1)"
+    step = STEP.format(before=pair("get(state.parts, at - 2)", least), after=pair(least, "get(state.parts, at + 1)"))
+    return F.expr(FOLD.format(table=json.dumps(lists), border=border, steps=LONG_BYTES, pair=pair("part", "get(parts, i + 1)"), step=step))
 
 
 class _Splitter:
-    """Codes of a text's matches: ids where known, else ``-1 - n`` for the n-th of the text's other matches."""
+    """Numbers the different matches of a task's texts in the order in which they are met."""
 
-    def __init__(self, known: dict[str, bytes], ranks: dict[bytes, int]):
-        self.known, self.ranks, self.units = known, ranks, {}
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.pattern = regex.compile(PATTERN)
         self.long = None
+        self.matches: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}
+
+    def _parts(self, match: str) -> np.ndarray:
+        """What the fold starts from: the ids of the bytes.
 
-    def _long(self, match: str) -> bytes:
-        """Very long matches would take steps by the square of their length in the fold."""
+        The fold's steps grow with the square of the length, so a very long match is joined before it.
+        """
+        data = match.encode("utf-8", "replace")
+        if len(data) <= LONG_BYTES:
+            return self.bytes[np.frombuffer(data, np.uint8)]
         if self.long is None:
             import tiktoken
 
             self.long = tiktoken.Encoding("long", pat_str=r"(?s).+", mergeable_ranks=self.ranks, special_tokens={})
-        return np.array(self.long.encode_ordinary(match), "<i4").tobytes()
-
-    def split(self, text: str) -> tuple[bytes, list[str]]:
+        return np.array(self.long.encode_ordinary(match), np.int64)
+
+    def split(self, text: str) -> tuple[bool, bytes, list[np.ndarray]]:
+        """Whether the numbers start anew, the numbers of the text's matches, and the matches not met before."""
+        anew = len(self.matches) > TASK_MATCHES
+        if anew:
+            self.matches, self.units = {}, {}
+        fresh: list[np.ndarray] = []
         units = UNITS.findall(text)
         codes = list(map(self.units.get, units))
-        others: dict[str, bytes] = {}
         if None in codes:
             for i, code in enumerate(codes):
-                if code is not None:
-                    continue
-                whole, parts = True, []
-                for match in self.pattern.findall(units[i]):
-                    part = self.known.get(match) or others.get(match)
-                    if part is None:
-                        long = len(match) > LONG_BYTES // 4 and len(match.encode("utf-8", "replace")) > LONG_BYTES
-                        part = self._long(match) if long else others.setdefault(match, (-1 - len(others)).to_bytes(4, "little", signed=True))
-                    whole &= match in self.known
-                    parts.append(part)
-                codes[i] = b"".join(parts)
-                if whole and len(self.units) < CACHED_UNITS:
-                    self.units[units[i]] = codes[i]
-        return b"".join(codes), list(others)
-
-
-def _filled(code: bytes, found: list[list[int]]) -> bytes:
-    """Put the ids of a text's other matches in their places."""
-    if not found:
-        return code
-    codes = np.frombuffer(code, "<i4")
-    other = codes < 0
-    sizes = np.ones(len(codes), np.int64)
-    sizes[other] = np.array([len(x) for x in found])[-1 - codes[other]]
-    full = np.repeat(codes, sizes)
-    full[np.repeat(other, sizes)] = np.concatenate([found[-1 - c] for c in codes[other]])
-    return full.astype("<i4").tobytes()
-
-
-def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
+                if code is None and (code := self.units.get(units[i])) is None:
+                    numbers = []
+                    for match in self.pattern.findall(units[i]):
+                        if match not in self.matches:
+                            self.matches[match] = len(self.matches).to_bytes(4, "little")
+                            fresh.append(self._parts(match))
+                        numbers.append(self.matches[match])
+                    code = self.units[units[i]] = b"".join(numbers)
+                codes[i] = code
+        return anew, b"".join(codes), fresh
+
+
+def _nested(rows: list[list[np.ndarray]]) -> pa.Array:
+    """Lists of lists of ids as an Arrow array."""
+    words = [word for row in rows for word in row]
+    values = np.concatenate([np.zeros(0, np.int64), *words])
+    inner = np.cumsum([0, *map(len, words)], dtype=np.int32)
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), pa.ListArray.from_arrays(inner, values))
+
+
+class _Joiner:
+    """Puts the ids of matches in the place of their numbers."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.count, self.used = 0, 0
+        self.starts, self.sizes, self.ids = np.zeros(1 << 10, np.int64), np.zeros(1 << 10, np.int64), np.zeros(1 << 12, "<i4")
+
+    def learn(self, sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Take the ids of the next matches."""
+        count, used = self.count + len(sizes), self.used + len(ids)
+        while count > len(self.sizes):
+            self.starts, self.sizes = np.concatenate([self.starts, self.starts]), np.concatenate([self.sizes, self.sizes])
+        while used > len(self.ids):
+            self.ids = np.concatenate([self.ids, self.ids])
+        self.starts[self.count : count] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[self.count : count] = sizes
+        self.ids[self.used : used] = ids
+        self.count, self.used = count, used
+
+    def joined(self, code: bytes) -> bytes:
+        numbers = np.frombuffer(code, "<i4")
+        sizes = self.sizes[numbers]
+        first = self.starts[numbers] - (np.cumsum(sizes) - sizes)
+        return self.ids[np.repeat(first, sizes) + np.arange(sizes.sum())].tobytes()
+
+
+def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` of every row, the ids as little-endian 32-bit numbers.
 
-    Null and empty texts have no ids; repeated rows stay; other columns are ignored. ``frequent`` bounds the matches that are
-    encoded ahead and sent to all executors; it never changes a result.
+    Null and empty texts have no ids; repeated rows stay; other columns are ignored.
     """
-    spark = docs.sparkSession
-    ranks = read_ranks(spark, ranks_file)
+    ranks = read_ranks(ranks_file)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    common = frequent_matches(texts, "body", frequent).filter(F.octet_length("match") <= LONG_BYTES)
-    rows = written(common.repartition(16).select("match", F.get(encoded_all(F.array("match"), ranks), F.lit(0)).alias("ids")), "frequent-matches").toPandas()
-    known = spark.sparkContext.broadcast(dict(zip(rows["match"], (np.array(x, "<i4").tobytes() for x in rows["ids"]))))
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _Splitter(known.value, shared.value)
+        splitter = _Splitter(shared.value)
         for batch in batches:
-            codes, others = zip(*map(splitter.split, batch.column(1).to_pylist())) if batch.num_rows else ((), ())
-            columns = [batch.column(0), pa.array(codes, pa.binary()), pa.array(others, pa.list_(pa.string()))]
-            yield pa.record_batch(columns, names=["doc_id", "codes", "others"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                anew, codes, words = zip(*map(splitter.split, part.column(1).to_pylist()))
+                columns = [part.column(0), pa.array(anew), pa.array(codes, pa.binary()), _nested(words)]
+                yield pa.record_batch(columns, names=["doc_id", "anew", "codes", "words"])
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The rows of a task come in the order in which ``split`` made them.
+        joiner = _Joiner()
         for batch in batches:
-            ids = [_filled(code, found) for code, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+            ids, found = [], batch.column(3)
+            rows, words, values = found.offsets.to_numpy(), found.values.offsets.to_numpy(), found.values.values.to_numpy(zero_copy_only=False)
+            for i, (anew, code) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                if anew:
+                    joiner.clear()
+                ends = words[rows[i] : rows[i + 1] + 1]
+                if len(ends) > 1:
+                    joiner.learn(np.diff(ends), values[ends[0] : ends[-1]])
+                ids.append(joiner.joined(code))
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    coded = texts.mapInArrow(split, f"doc_id {kind}, codes binary, others array<string>")
-    folded = coded.select("doc_id", "codes", encoded_all(F.col("others"), ranks).alias("found"))
-    return folded.mapInArrow(joined, f"doc_id {kind}, ids binary")
+    coded = texts.mapInArrow(split, f"doc_id {kind}, anew boolean, codes binary, words array<array<bigint>>")
+    found = coded.select("doc_id", "anew", "codes", folded(ranks).alias("ids"))
+    return found.mapInArrow(joined, f"doc_id {kind}, ids binary")
 
 
 def decode(ids: Column, ranks_file: str) -> Column:
     """The bytes that a column of ids, as made by :func:`encode`, stands for."""
-    with open(ranks_file, "rb") as source:
-        pieces = [base64.b64decode(line.split()[0]) for line in sorted(source, key=lambda x: int(x.split()[1]))]
+    pieces = {rank: token for token, rank in read_ranks(ranks_file).items()}
 
     @F.pandas_udf("binary")
     def concatenated(rows: pd.Series) -> pd.Series:
