@@ -15,6 +15,7 @@ from zonecast.session import dataset_key, work_path
 from zonecast.sources.storage import (
     day_fingerprints,
     read_manifest,
+    table_fingerprint,
     try_read_parquet,
     write_day_partitions,
     write_manifest,
@@ -117,6 +118,15 @@ def missing_demand_days(published: DataFrame, start: dt.date, end: dt.date) -> D
     return spine.join(published.select("date").distinct(), on="date", how="left_anti")
 
 
+def source_fingerprints(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date, borough: str) -> dict[str, str]:
+    """For every day of ``[start, end]``, a text that changes with the day's trips or with the borough's zones."""
+    trips = day_fingerprints(inputs.source_trips(spark, data_dir, start, end), "date", ["tpep_pickup_datetime", "PULocationID"])
+    found = {str(r["date"]): r["fingerprint"] for r in trips.collect()}
+    _, places = table_fingerprint(inputs.zones(spark, data_dir, borough))
+    days = [str(start + dt.timedelta(days=i)) for i in range((end - start).days + 1)]
+    return {day: f"{found.get(day)} {places}" for day in days}
+
+
 def feature_build(
     spark: SparkSession,
     data_dir: str,
@@ -127,14 +137,23 @@ def feature_build(
 ) -> DataFrame:
     """Build the feature table from published demand and write it with a manifest.
 
-    Publishes demand first (skipping published days), refuses a range with a
-    missing day, fingerprints the demand partitions, and rebuilds the feature
-    table only when those fingerprints, the range, the code version or the
-    output changed.
+    Publishes demand first, anew for days whose trips changed since the last
+    build, refuses a range with a missing day, fingerprints the demand
+    partitions, and rebuilds the feature table only when those fingerprints,
+    the range, the code version or the output changed.
     """
     t = Tables(spark, data_dir)
     key = dataset_key(t.path("trips"), t.path("zone_lookup"))
     demand_root = work_path(spark, "demand", key, borough.strip().lower())
+    feature_root = work_path(spark, "features", key, borough.strip().lower())
+    manifest_path = feature_root + "_manifest"
+    manifest = read_manifest(spark, manifest_path)
+    sources = source_fingerprints(spark, data_dir, start, end, borough)
+    known = (manifest or {}).get("sources", {})
+    changed = [day for day in sources if sources[day] != known.get(day)]
+    if changed and not force:
+        first, last = map(dt.date.fromisoformat, (min(changed), max(changed)))
+        historical_backfill(spark, data_dir, first, last, borough, force=True, output_root=demand_root)
     historical_backfill(spark, data_dir, start, end, borough, force=force, output_root=demand_root)
     published = spark.read.parquet(demand_root).where(
         F.col("date").between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
@@ -145,9 +164,6 @@ def feature_build(
 
     inputs_fp = day_fingerprints(published, "date", ["timestamp", "zone_id", "zone", "trip_count"])
     fp_rows = sorted((str(r["date"]), r["fingerprint"]) for r in inputs_fp.collect())
-    feature_root = work_path(spark, "features", key, borough.strip().lower())
-    manifest_path = feature_root + "_manifest"
-    manifest = read_manifest(spark, manifest_path)
     wanted = {
         "code_version": FEATURE_CODE_VERSION,
         "start": str(start),
@@ -162,8 +178,6 @@ def feature_build(
         and all(manifest.get(k) == v for k, v in wanted.items())
     )
     if unchanged:
-        from zonecast.sources.storage import table_fingerprint
-
         rows, fp = table_fingerprint(current.select(*FEATURE_COLUMNS))
         unchanged = rows == manifest.get("rows") and fp == manifest.get("output_fingerprint")
     if not unchanged:
@@ -172,11 +186,11 @@ def feature_build(
         table.repartition("zone_id").sortWithinPartitions("zone_id", "timestamp").write.mode("overwrite").parquet(
             feature_root
         )
-        from zonecast.sources.storage import table_fingerprint
-
         written = spark.read.parquet(feature_root)
         rows, fp = table_fingerprint(written)
-        write_manifest(spark, manifest_path, {**wanted, "rows": rows, "output_fingerprint": fp})
+        manifest = {**wanted, "rows": rows, "output_fingerprint": fp}
+    if not unchanged or changed:
+        write_manifest(spark, manifest_path, {**manifest, "sources": {**known, **sources}})
     return spark.read.parquet(feature_root).select(*FEATURE_COLUMNS)
 
 

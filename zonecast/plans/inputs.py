@@ -18,6 +18,7 @@ from zonecast.functions.timecols import ntz_lit
 from zonecast.operators.demand import dense_demand
 from zonecast.operators.features import model_features
 from zonecast.operators.zones import borough_zones
+from zonecast.sources.storage import table_fingerprint
 from zonecast.sources.tables import Tables
 
 
@@ -37,6 +38,20 @@ def demand(
     return dense_demand(t.trips, borough_zones(t.zone_lookup, borough), start, end)
 
 
+def source_trips(spark: SparkSession, data_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """What demand is made from: pickup day, time and zone of the trips of ``[start, end]``."""
+    pickup = F.col("tpep_pickup_datetime")
+    rows = Tables(spark, data_dir).trips.where((pickup >= ntz_lit(start)) & (pickup < ntz_lit(end + dt.timedelta(days=1))))
+    return rows.select(F.to_date(pickup).alias("date"), "tpep_pickup_datetime", "PULocationID")
+
+
+def source_fingerprint(spark: SparkSession, data_dir: str, end: dt.date) -> str:
+    """Changes whenever the trips up to ``end`` or the borough's zones do."""
+    _, trips = table_fingerprint(source_trips(spark, data_dir, C.HISTORY_START, end))
+    _, places = table_fingerprint(zones(spark, data_dir))
+    return f"{trips} {places}"
+
+
 def features(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     return model_features(demand(spark, data_dir, **kw))
 

@@ -13,10 +13,21 @@ from zonecast.operators import monitoring as M
 from zonecast.plans import inputs
 from zonecast.plans.demand_jobs import HISTORICAL_BACKFILL_SQL
 from zonecast.session import dataset_key, run_id, work_path
+from zonecast.sources.prediction_lines import append_prediction_lines, read_prediction_lines
 from zonecast.sources.storage import write_manifest
 from zonecast.sources.tables import Tables
 
 
+def prediction_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the prediction log as JSON lines, as the scoring service does, and load it from them."""
+    path = work_path(spark, "prediction_lines", run_id())
+    append_prediction_lines(Tables(spark, data_dir).prediction_log, path)
+    return read_prediction_lines(spark, path)
+
+
+PREDICTION_LOG_LOAD_SQL = "SELECT * FROM prediction_log"
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently logged prediction per zone, target hour and model version."""
     return M.latest_predictions(Tables(spark, data_dir).prediction_log)

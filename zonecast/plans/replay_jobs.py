@@ -107,6 +107,17 @@ class ReplayStore:
         (out.repartition("date").sortWithinPartitions("timestamp", "zone_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.features))
 
+    def current_features(self) -> DataFrame:
+        """Features of the days that are published together with the seven days before them.
+
+        The rows of other days, written before one of these was withdrawn, stay in the folder unread.
+        """
+        published = self.spark.read.parquet(self.status).where(F.col("status") == "published").select("date").distinct()
+        week = C.HISTORY_HOURS // 24
+        reached = published.select(F.explode(F.sequence("date", F.date_add("date", week))).alias("date"))
+        whole = reached.groupBy("date").count().where(F.col("count") == week + 1).select("date")
+        return self.spark.read.parquet(self.features).join(whole, "date", "left_semi")
+
     def process(self, lines: DataFrame, zones: DataFrame) -> None:
         """Land a delivery and recompute the days it touches.
 

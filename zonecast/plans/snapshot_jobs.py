@@ -47,8 +47,11 @@ def describe_snapshot(df: DataFrame) -> dict:
             "last_timestamp": row["last"]}
 
 
-def write_training_snapshot(spark: SparkSession, features: DataFrame, path: str, cutoff: dt.date) -> dict:
-    """Write the rows up to the cutoff day and a description with their fingerprint; refuse an empty snapshot."""
+def write_training_snapshot(spark: SparkSession, features: DataFrame, path: str, cutoff: dt.date, source: str | None = None) -> dict:
+    """Write the rows up to the cutoff day and a description with their fingerprint; refuse an empty snapshot.
+
+    ``source`` is the fingerprint of the inputs behind the features, by which later jobs see whether they changed.
+    """
     rows = inputs.snapshot_rows(features, cutoff).select(*FEATURE_COLUMNS)
     rows.repartition("zone_id").sortWithinPartitions("zone_id", "timestamp").write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
@@ -56,7 +59,7 @@ def write_training_snapshot(spark: SparkSession, features: DataFrame, path: str,
     if description["rows"] == 0:
         raise ValueError(f"snapshot up to {cutoff} is empty")
     count, fingerprint = table_fingerprint(written, FEATURE_COLUMNS)
-    description.update({"name": path.rsplit("/", 1)[-1], "cutoff": cutoff.isoformat(), "fingerprint": fingerprint})
+    description.update({"name": path.rsplit("/", 1)[-1], "cutoff": cutoff.isoformat(), "fingerprint": fingerprint, "source": source})
     write_manifest(spark, path + "_description", description)
     return description
 
@@ -76,7 +79,8 @@ def load_verified_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def training_snapshot(spark: SparkSession, data_dir: str, cutoff: dt.date = C.TRAINING_CUTOFF) -> DataFrame:
     """Freeze features up to ``cutoff`` (whole day included) as a named, fingerprinted snapshot."""
     path = snapshot_location(spark, data_dir, cutoff)
-    write_training_snapshot(spark, inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END)), path, cutoff)
+    end = min(cutoff, C.HISTORY_END)
+    write_training_snapshot(spark, inputs.features(spark, data_dir, end=end), path, cutoff, inputs.source_fingerprint(spark, data_dir, end))
     return load_verified_snapshot(spark, path)
 
 

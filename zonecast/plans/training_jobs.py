@@ -21,6 +21,7 @@ from zonecast.operators import point_in_time as pit
 from zonecast.operators.boosting import BoostingParams, PoissonBoosting, PoissonBoostingModel
 from zonecast.operators.demand import hour_grid
 from zonecast.operators.features import MODEL_FEATURES, TARGET
+from zonecast.operators.monitoring import latest_predictions
 from zonecast.plans import inputs
 from zonecast.plans.monitoring_jobs import champion_row, evaluations, monitoring_summary
 from zonecast.plans.scoring_jobs import accepted_requests, demand_history, request_validation
@@ -53,10 +54,12 @@ class TrainingContext:
         self.cutoff = cutoff
         self.path = snapshot_location(spark, data_dir, cutoff)
         description = read_manifest(spark, self.path + "_description")
-        if description is None or features is not None:
+        end = min(cutoff, C.HISTORY_END)
+        source = inputs.source_fingerprint(spark, data_dir, end)
+        if description is None or description.get("source") != source or features is not None:
             if features is None:
-                features = inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END))
-            description = write_training_snapshot(spark, features, self.path, cutoff)
+                features = inputs.features(spark, data_dir, end=end)
+            write_training_snapshot(spark, features, self.path, cutoff, source)
         snapshot = load_verified_snapshot(spark, self.path)
         self.fingerprint = read_manifest(spark, self.path + "_description")["fingerprint"]
         checks = ev.target_check(snapshot).first()
@@ -233,6 +236,24 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def prediction_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the waiting requests with the champion and evaluate it on served and newly scored predictions together.
+
+    A new score replaces the served prediction of the same zone and hour. Hours without actual demand yet are left out.
+    """
+    champion = str(champion_row(Tables(spark, data_dir).model_versions)["model_version"])
+    keys = ["zone_id", "target_datetime"]
+    columns = [*keys, "source", "predicted_trip_count"]
+    scored = batch_scoring(spark, data_dir).withColumn("source", F.lit("scored")).select(columns).dropDuplicates(keys)
+    served_log = Tables(spark, data_dir).prediction_log.where(F.col("model_version") == champion)
+    earlier = latest_predictions(served_log).withColumn("source", F.lit("served")).select(columns).join(scored, keys, "left_anti")
+    actual = inputs.demand(spark, data_dir).select(
+        F.col("timestamp").alias("target_datetime"), F.col("zone_id").cast("int"), F.col("trip_count").cast("int").alias("actual_trip_count")
+    )
+    error = F.abs(F.col("predicted_trip_count") - F.col("actual_trip_count"))
+    return scored.unionByName(earlier).join(actual, keys).select(*columns, "actual_trip_count", error.alias("absolute_error"))
+
+
 def replay_backtest(spark: SparkSession, data_dir: str, start: dt.date = C.SCORING_START,
                     end: dt.date = C.SCORING_END) -> DataFrame:
     """Score every borough zone for every hour of the scoring period from earlier actual hours."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,10 +153,14 @@ def stream_prediction_counts(spark: SparkSession, data_dir: str, lateness: str =
 
 
 class EvaluationStore:
-    """Landed trips and predictions plus evaluations per target day, refreshed as either side arrives."""
+    """Landed trips and predictions plus evaluations per target day, refreshed as either side arrives.
+
+    Once trips have landed, every day of ``[start, end]`` has actual demand, zero where no trip has come. The
+    evaluations therefore don't depend on the order in which trips and predictions arrive.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, kind: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, data_dir: str, kind: str, start: dt.date = C.HISTORY_START, end: dt.date = C.HISTORY_END):
+        self.spark, self.start, self.end = spark, start, end
         t = Tables(spark, data_dir)
         key = dataset_key(t.path("prediction_log"), t.path("trips"), t.path("zone_lookup"))
         # Landed rows are partitioned by day, so a refresh reads only the days it recomputes.
@@ -178,7 +184,7 @@ class EvaluationStore:
         if trips is None or log is None:
             return
         lo, hi = min(days), max(days)
-        lo, hi = max(lo, C.HISTORY_START), min(hi, C.HISTORY_END)
+        lo, hi = max(lo, self.start), min(hi, self.end)
         if lo > hi:
             return
         lo_day, hi_day = F.lit(str(lo)).cast("date"), F.lit(str(hi)).cast("date")
@@ -190,6 +196,15 @@ class EvaluationStore:
         (ev.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(self.evaluations))
 
+    def waiting_days(self) -> list:
+        """Days with landed predictions and no evaluations yet."""
+        log, done = try_read_parquet(self.spark, self.log), try_read_parquet(self.spark, self.evaluations)
+        if log is None:
+            return []
+        days = log.select(F.col("day").alias("date")).distinct()
+        days = days if done is None else days.join(done.select("date").distinct(), "date", "left_anti")
+        return [r[0] for r in days.collect() if r[0]]
+
     def current(self) -> DataFrame:
         ev = try_read_parquet(self.spark, self.evaluations)
         if ev is None:
@@ -205,7 +220,7 @@ class EvaluationStore:
             try:
                 self.land(batch, batch_id, self.trips, F.to_date("tpep_pickup_datetime"))
                 days = [r[0] for r in batch.select(F.to_date("tpep_pickup_datetime")).distinct().collect() if r[0]]
-                self.refresh(days)
+                self.refresh(sorted({*days, *self.waiting_days()}))
             finally:
                 batch.unpersist()
             if after_batch:
