@@ -22,7 +22,7 @@ CASES = [
     (ingest_jobs, ["trips_to_csv", "bootstrap_months", "batch_summary", "trip_profile", "top_zones",
                    "changed_days", "batch_validation", "missing_days"]),
     (scoring_jobs, ["request_validation", "point_in_time_features", "history_gaps"]),
-    (monitoring_jobs, ["latest_predictions", "evaluation_table", "recent_window", "performance_by_version",
+    (monitoring_jobs, ["prediction_log_load", "latest_predictions", "evaluation_table", "recent_window", "performance_by_version",
                        "champion_reference", "model_monitoring"]),
     (service_jobs, ["request_counts", "request_rate", "error_rates", "prediction_counts", "prediction_histogram",
                     "active_model"]),
