@@ -35,8 +35,8 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space with the word after it: no match of PATTERN reaches across the border of two units.
 UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 BUCKETS = 262_139
-#: A task forgets its matches, and numbers anew, once it has met this many.
-TASK_MATCHES = 400_000
+#: A task forgets its matches, and numbers anew, once it has met this many units.
+TASK_UNITS = 150_000
 LONG_BYTES = 400
 
 
@@ -119,7 +119,7 @@ class _Splitter:
 
     def split(self, text: str) -> tuple[bool, bytes, list[np.ndarray]]:
         """Whether the numbers start anew, the numbers of the text's matches, and the matches not met before."""
-        anew = len(self.matches) > TASK_MATCHES
+        anew = len(self.units) > TASK_UNITS
         if anew:
             self.matches, self.units = {}, {}
         fresh: list[np.ndarray] = []
