@@ -187,6 +187,16 @@ def test_language_model_scores(spark, odd_docs):
     assert len(found) == len(tokens)
 
 
+def test_network_learns_from_every_text_and_its_end(spark):
+    sentence = np.arange(6, dtype="<u4")
+    texts = spark.range(6000).select(F.col("id").alias("row"), F.lit(sentence.tobytes()).alias("ids"))
+    model = lm_scoring.fit_subwords(texts, 2000, task_windows=3000, least_windows=60_000)
+    assert model.learned == 60_000
+    assert lm_scoring.subword_counts(texts, 2000)[[*range(7), 2000]].tolist() == [6000] * 6 + [0, 6000]
+    whole, cut = model.log10_probs([sentence.astype(int), sentence[:3].astype(int)])
+    assert whole > -0.5 and cut < whole - 1
+
+
 def test_digest_of_ids(spark):
     df = spark.createDataFrame([(bytearray(np.array([5, 70], "<i4").tobytes()),), (bytearray(),)], "ids binary")
     found = [tuple(r["d"]) for r in df.select(byte_bpe.id_digest(F.col("ids")).alias("d")).collect()]
