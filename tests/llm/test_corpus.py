@@ -56,6 +56,13 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert kept == {i for i, _, _ in copies}
 
 
+def test_several_shared_lines_are_all_removed(spark):
+    banner = "\n".join(prose(50 + k, 40) for k in range(3))
+    docs = spark.createDataFrame([(i, f"{banner}\n{prose(100 + i, 15)}", "site") for i in range(300)], "doc_id long, text string, source string")
+    found = quality_rules.quality_verdicts(docs, max_repeat_percent=100).collect()
+    assert len(found) == 300 and all(0 < r["left_share"] < 0.2 and not r["kept"] for r in found)
+
+
 def test_language_of_held_out_text_and_odd_rows(spark, odd_docs):
     other = "der fluss lief an alten muehlen und stillen hoefen vorbei wo leute bienen hielten".split()
     rows = [(i, " ".join(np.random.default_rng(i).choice(other if i % 2 else WORDS, 12)), "de" if i % 2 else "en") for i in range(200)]

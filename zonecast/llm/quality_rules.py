@@ -27,17 +27,6 @@ def _words(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"[{WHITE_SPACE}]+"))
 
 
-def _least_window(line: Column) -> Column:
-    """The smallest hash of three words in a row of a line, or of a shorter line."""
-    hashes = F.transform(
-        F.array(_words(line)),
-        lambda w: F.array_min(
-            F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
-        ),
-    )
-    return F.get(hashes, F.lit(0))
-
-
 def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """One row per document: ``doc_id``, ``host``, the counts, a hash of the ``text`` and ``lines``.
 
@@ -45,7 +34,7 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     twice or more in the text. Windows are compared by hash: each window's
     position replaces the lowest bits of its 64-bit hash, so that one sort of
     plain numbers puts equal windows side by side and still tells where they are.
-    ``lines`` holds hash, length and smallest window hash of each distinct line.
+    ``lines`` holds hash and length of each distinct line.
     """
     base = docs.select(
         F.col(id_col).alias("doc_id"),
@@ -69,7 +58,6 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 lambda line: F.struct(
                     F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS)))).alias("line"),
                     F.char_length(F.btrim(line, F.lit(BLANKS))).alias("chars"),
-                    _least_window(line).alias("least"),
                 ),
             )
         ).alias("lines"),
@@ -124,10 +112,9 @@ def quality_verdicts(
     """Judge every document: counts, ``base_failed``, ``left_share`` and ``kept``.
 
     A line is removed where more than ``line_min_documents`` different documents
-    of its host, and more than ``line_host_share`` of them, carry it. Documents
-    count as different if the smallest window hash of their other lines differs.
-    Copies of a document, edited ones too, nearly always share it, so that a widely
-    copied document isn't taken for boilerplate. ``left_share`` is the share of the document's line characters
+    of its host, and more than ``line_host_share`` of them, carry it. Copies, which
+    have the same set of lines, count as one document, so that a widely copied
+    document isn't taken for boilerplate. ``left_share`` is the share of the document's line characters
     that stay; below ``min_left_share`` the document is depleted and rejected.
 
     Null and empty texts have no words and fail the base rules; a null host is a
@@ -135,12 +122,10 @@ def quality_verdicts(
     an empty table gives an empty result. Other columns are never looked at.
     """
     counts = written(document_counts(docs, id_col, text_col, host_col), "quality-counts")
-    least = F.slice(F.array_sort(F.transform("lines", lambda x: x["least"])), 1, 2)
-    lines = counts.select("doc_id", "host", least.alias("two"), F.inline("lines")).withColumn(
-        "mark", F.when(F.col("least") != F.get("two", F.lit(0)), F.get("two", F.lit(0))).otherwise(F.coalesce(F.get("two", F.lit(1)), F.col("least")))
-    )
-    # Counting distinct marks in two steps keeps a line that a whole host shares out of any single task.
-    frequency = lines.groupBy("host", "line", "mark").agg(F.lit(1).alias("one")).groupBy("host", "line").count()
+    copy = F.xxhash64(F.array_sort(F.transform("lines", lambda x: x["line"])))
+    lines = counts.select("doc_id", "host", copy.alias("copy"), F.inline("lines"))
+    # Counting distinct documents in two steps keeps a line that a whole host shares out of any single task.
+    frequency = lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").count()
     sizes = counts.groupBy("host", "text").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("documents"))
     frequent = (
         frequency.filter(F.col("count") > line_min_documents)
