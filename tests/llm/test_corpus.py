@@ -52,7 +52,7 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     shared = [(i, f"{banner}\n{prose(100 + i, 8)}", "site") for i in range(80)]
     copies = [(1000 + i, "\n".join(prose(900 + k, 30) for k in range(4)), "site") for i in range(80)]
     docs = spark.createDataFrame(shared + copies, "doc_id long, text string, source string")
-    kept = {r["doc_id"] for r in quality_rules.quality_verdicts(docs, line_host_share=0.1, max_repeat_percent=100).filter("kept").collect()}
+    kept = {r["doc_id"] for r in quality_rules.quality_verdicts(docs, max_repeat_percent=100).filter("kept").collect()}
     assert kept == {i for i, _, _ in copies}
 
 
@@ -63,6 +63,14 @@ def test_several_shared_lines_are_all_removed(spark):
     assert len(found) == 300 and all(0 < r["left_share"] < 0.2 and not r["kept"] for r in found)
 
 
+def test_shared_lines_are_removed_in_a_large_host_too(spark):
+    banner = prose(5, 60)
+    rows = [(i, f"{banner}\n{prose(100 + i, 8)}" if i < 60 else f"page {i}", "site") for i in range(7000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = quality_rules.quality_verdicts(docs, max_repeat_percent=100).filter("doc_id < 60 and left_share < 0.3 and not kept")
+    assert found.count() == 60
+
+
 def test_language_of_held_out_text_and_odd_rows(spark, odd_docs):
     other = "der fluss lief an alten muehlen und stillen hoefen vorbei wo leute bienen hielten".split()
     rows = [(i, " ".join(np.random.default_rng(i).choice(other if i % 2 else WORDS, 12)), "de" if i % 2 else "en") for i in range(200)]

@@ -6,8 +6,8 @@ different documents of one host carry are boilerplate; they are removed, and a
 document that has little else is rejected.
 
 The texts are read once. That pass leaves the counts of each document and a
-hash of each of its lines, a small table that the line counts, the limits and
-the verdict are then computed from.
+hash of each of its lines, a small table that the line counts and the
+verdict are then computed from.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _words(text: Column) -> Column:
 
 
 def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """One row per document: ``doc_id``, ``host``, the counts, a hash of the ``text`` and ``lines``.
+    """One row per document: ``doc_id``, ``host``, the counts and ``lines``.
 
     ``n_repeat_words`` counts the words that lie in a three-word window found
     twice or more in the text. Windows are compared by hash: each window's
@@ -61,7 +61,6 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 ),
             )
         ).alias("lines"),
-        F.xxhash64("body").alias("text"),
         F.expr(
             "if(size(words) < 3, array(), transform(sequence(0, greatest(size(words) - 3, 0)),"
             " i -> xxhash64(get(words, i), get(words, i + 1), get(words, i + 2))))"
@@ -93,7 +92,6 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "n_dup_lines",
         F.expr("size(array_distinct(concat(at, transform(at, x -> x + 1), transform(at, x -> x + 2))))")
         .cast("long").alias("n_repeat_words"),
-        "text",
         "lines",
     )
 
@@ -106,16 +104,15 @@ def quality_verdicts(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     line_min_documents: int = 50,
-    line_host_share: float = 0.01,
     min_left_share: float = 0.3,
 ) -> DataFrame:
     """Judge every document: counts, ``base_failed``, ``left_share`` and ``kept``.
 
     A line is removed where more than ``line_min_documents`` different documents
-    of its host, and more than ``line_host_share`` of them, carry it. Copies, which
-    have the same set of lines, count as one document, so that a widely copied
-    document isn't taken for boilerplate. ``left_share`` is the share of the document's line characters
-    that stay; below ``min_left_share`` the document is depleted and rejected.
+    of its host carry it, however large the host is. Copies, which have the same set
+    of lines, count as one document, so that a widely copied document isn't taken for
+    boilerplate. ``left_share`` is the share of the document's line characters that
+    stay; below ``min_left_share`` the document is depleted and rejected.
 
     Null and empty texts have no words and fail the base rules; a null host is a
     host of its own; rows with equal ids are judged together for line removal;
@@ -126,13 +123,7 @@ def quality_verdicts(
     lines = counts.select("doc_id", "host", copy.alias("copy"), F.inline("lines"))
     # Counting distinct documents in two steps keeps a line that a whole host shares out of any single task.
     frequency = lines.groupBy("host", "line", "copy").agg(F.lit(1).alias("one")).groupBy("host", "line").count()
-    sizes = counts.groupBy("host", "text").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("documents"))
-    frequent = (
-        frequency.filter(F.col("count") > line_min_documents)
-        .join(sizes, "host")
-        .filter(F.col("count") > line_host_share * F.col("documents"))
-        .select("host", "line")
-    )
+    frequent = frequency.filter(F.col("count") > line_min_documents).select("host", "line")
     removed = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.sum("chars").alias("removed"))
     total = F.aggregate("lines", F.lit(0).cast("long"), lambda acc, x: acc + x["chars"])
     judged = counts.join(removed, "doc_id", "left").select(
