@@ -101,6 +101,14 @@ def test_fingerprint_bits_and_linked_groups(spark, odd_docs):
     assert groups[0]["component_id"] == groups[2]["component_id"] == 0 and groups[5]["component_id"] == 4
 
 
+def test_different_texts_without_or_with_equal_ids_all_stay(spark):
+    other = "seven green boats drifted under a broken bridge while children counted the slow grey clouds above them"
+    rows = [(None, prose(1, 80)), (None, other), (None, "x y z"), (7, prose(3, 80)), (7, prose(4, 80)), (9, prose(1, 80)), (8, prose(1, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, simhash.keep_one_of_each_group(spark, docs, "").collect()), key=str)
+    assert found == sorted([*rows[1:5], rows[6]], key=str)
+
+
 def test_packing_is_whole_and_near_the_bound():
     for seed, (low, high, n) in enumerate([(1, 2048, 3000), (500, 800, 400), (1, 20, 50), (2048, 2049, 5)]):
         sizes = np.random.default_rng(seed).integers(low, high, n)

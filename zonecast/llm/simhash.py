@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.components import smallest_reachable
 from zonecast.llm.tables import table, written
+from zonecast.session import run_id
 
 HASH_SEED = 42
 BLOCK = 100_000
@@ -122,7 +123,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all its columns."""
-    groups = near_duplicates(docs)
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One row of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Rows are told apart by a key of their own, so that texts without an id, or with
+    the id of another text, are only dropped as near duplicates.
+    """
+    key = f"row_{run_id()}"
+    keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates(keyed, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    first = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(F.min_by(key, order).alias(key))
+    return keyed.join(first, key, "left_semi").select(*docs.columns)
