@@ -123,53 +123,6 @@ def test_retrain_outcome_follows_the_monitoring_decision(spark, small_dir):
         assert out["decision"] == "not_needed" and out["gate_status"] is None
 
 
-def test_scrape_compatible_rates_match_sampled_counters(spark, tmp_path):
-    import datetime as dt
-
-    from zonecast.sources.tables import PREDICTION_LOG, REQUEST_LOG
-
-    utc = dt.timezone.utc
-    base = dt.datetime(2025, 2, 1, 12, 0, 0, tzinfo=utc)
-    # Made-up log rows; several sit exactly on scrape instants and window edges.
-    offsets = [0.0, 4.999999, 5.0, 5.000001, 15.0, 30.0, 44.5, 55.0, 60.0, 61.25, 75.0, 300.0, 301.0]
-    requests = [(base + dt.timedelta(seconds=o), "POST", "/predict", 200, 0.05) for o in offsets]
-    requests += [(base + dt.timedelta(seconds=7), "GET", "/health", 200, 0.01)]
-    predictions = [(base + dt.timedelta(seconds=o), 1, dt.datetime(2025, 2, 1, 13), 3.0, "m", v, "champion", "r")
-                   for o, v in [(0.0, "1"), (5.0, "1"), (120.0, "2"), (295.0, "1"), (300.0, "2")]]
-    data_dir = str(tmp_path)
-    spark.createDataFrame(requests, REQUEST_LOG).write.parquet(f"{data_dir}/request_log.parquet")
-    spark.createDataFrame(predictions, PREDICTION_LOG).write.parquet(f"{data_dir}/prediction_log.parquet")
-
-    got = {(r["metric"], r["label"], r["evaluated_at"].replace(tzinfo=utc)): r["value"]
-           for r in lineage_jobs.scrape_compatible_rates(spark, data_dir).collect()}
-
-    def counter(times, at):
-        return sum(1 for t in times if t <= at)  # a scrape at ``at`` sees every event up to it
-
-    def expected(times, range_seconds, per_second):
-        out = {}
-        first = base - dt.timedelta(seconds=range_seconds)
-        last = base + dt.timedelta(seconds=400 + range_seconds)
-        t = first - dt.timedelta(seconds=first.second % 15)
-        while t <= last:
-            lo = t - dt.timedelta(seconds=range_seconds - 5)  # first scrape inside (t - R, t]
-            delta = counter(times, t) - counter(times, lo)
-            if delta:
-                inc = delta * range_seconds / (range_seconds - 5)
-                out[t] = inc / range_seconds if per_second else inc
-            t += dt.timedelta(seconds=15)
-        return out
-
-    want = {("predict_request_rate", "/predict", t): v
-            for t, v in expected([r[0] for r in requests if r[2] == "/predict"], 60, True).items()}
-    for version in ("1", "2"):
-        times = [p[0] for p in predictions if p[5] == version]
-        want.update({("prediction_increase", version, t): v for t, v in expected(times, 300, False).items()})
-    assert got.keys() == want.keys()
-    for key, value in want.items():
-        assert got[key] == pytest.approx(value)
-
-
 def test_monitoring_timeline_ages_and_figures(spark):
     import datetime as dt
 

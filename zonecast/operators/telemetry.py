@@ -55,23 +55,26 @@ def bucket_counts(df: DataFrame, value: str, by: list[Column], bounds: tuple[flo
 
 
 def bucket_quantile(buckets: Column, total: Column, q: float, bounds: tuple[float, ...]) -> Column:
-    """Quantile from bucket counts by linear interpolation inside the bucket holding rank q x n.
+    """Quantile from bucket counts; see :func:`cumulative_quantile`."""
+    cumulative = F.transform(
+        buckets, lambda x, i: F.aggregate(F.slice(buckets, 1, i + 1), F.lit(0).cast("bigint"), lambda a, y: a + y)
+    )
+    return cumulative_quantile(F.transform(cumulative, lambda c: c.cast("double")), total, q, bounds)
+
+
+def cumulative_quantile(cumulative: Column, total: Column, q: float, bounds: tuple[float, ...]) -> Column:
+    """Quantile from cumulative counts by linear interpolation inside the bucket holding rank q x n.
 
     The first bucket's lower bound is 0; a rank in the +Inf bucket returns the
-    largest finite bound.
+    largest finite bound. Null without any count.
     """
     uppers = F.array(*[F.lit(float(b)) for b in bounds])
     lowers = F.array(F.lit(0.0), *[F.lit(float(b)) for b in bounds[:-1]])
-    cumulative = F.transform(
-        buckets, lambda x, i: F.aggregate(F.slice(buckets, 1, i + 1), F.lit(0).cast("bigint"), lambda a, y: a + y)
-    )
     rank = total.cast("double") * F.lit(q)
-    pos = F.array_position(F.transform(cumulative, lambda c: c.cast("double") >= rank), True)
-    count_in = F.element_at(buckets, pos.cast("int")).cast("double")
-    before = (F.element_at(cumulative, pos.cast("int")) - F.element_at(buckets, pos.cast("int"))).cast("double")
-    lower = F.element_at(lowers, pos.cast("int"))
-    upper = F.element_at(uppers, pos.cast("int"))
-    interpolated = lower + (upper - lower) * (rank - before) / count_in
+    pos = F.array_position(F.transform(cumulative, lambda c: c >= rank), True).cast("int")
+    before = F.when(pos > 1, F.get(cumulative, pos - 2)).otherwise(F.lit(0.0))
+    lower, upper = F.get(lowers, pos - 1), F.get(uppers, pos - 1)
+    interpolated = lower + (upper - lower) * (rank - before) / (F.get(cumulative, pos - 1) - before)
     return F.when(total <= 0, F.lit(None).cast("double")).when(
         pos > F.lit(len(bounds)), F.lit(float(bounds[-1]))
     ).otherwise(interpolated)

@@ -11,25 +11,17 @@ from pyspark.sql import functions as F
 
 from zonecast import config as C
 from zonecast.functions.fingerprint import fingerprint_aggregates, fingerprint_text
+from zonecast.functions.parsing import parse_pickup_text, parse_zone_text
 from zonecast.functions.timecols import ntz_lit
 from zonecast.operators import batches as B
 from zonecast.operators import lineage, profiling
 from zonecast.operators.zones import borough_zones
 from zonecast.plans.demand_jobs import BOROUGH_ZONES_SQL
 from zonecast.session import dataset_key, work_path
+from zonecast.sources.csv_files import WRITE_OPTIONS, read_csv_by_name, read_options
 from zonecast.sources.storage import read_manifest, write_day_partitions, write_manifest
 from zonecast.sources.tables import TRIPS, Tables
 
-#: A value comes back as it was written: padded and empty text, quotes and line breaks included.
-CSV_OPTIONS = {
-    "header": "true",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-    "escape": '"',
-    "multiLine": "true",
-}
 MONTH_PATTERN = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
 
 
@@ -48,14 +40,14 @@ def convert_to_csv(df: DataFrame, output_path: str, force: bool = False) -> int:
         return int(manifest["rows"])
     observation = Observation("csv_export")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**CSV_OPTIONS).csv(output_path)
+    observed.write.mode("overwrite").options(**WRITE_OPTIONS).csv(output_path)
     rows = int(observation.get.get("rows", 0))
     write_manifest(spark, output_path + "_manifest", {"rows": rows, "columns": df.columns})
     return rows
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**read_options()).csv(path)
 
 
 def trips_to_csv(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
@@ -69,6 +61,25 @@ def trips_to_csv(spark: SparkSession, data_dir: str, force: bool = False) -> Dat
 TRIPS_TO_CSV_SQL = "SELECT * FROM trips"
 
 
+def load_batch_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of daily trip drops kept as CSV files, with their pickup and zone as text and as typed values.
+
+    The files may list their columns in any order. A pickup or zone that is invalid or too
+    large is null beside its text; no line is dropped.
+    """
+    columns = ["batch_id", "line_no", "batch_date", "tpep_pickup_datetime", "PULocationID"]
+    lines = read_csv_by_name(spark, path, columns)
+    return lines.select(
+        F.col("batch_id").cast("bigint"),
+        F.col("line_no").cast("int"),
+        F.col("batch_date").cast("date"),
+        F.col("tpep_pickup_datetime").alias("pickup_text"),
+        F.col("PULocationID").alias("zone_text"),
+        parse_pickup_text("tpep_pickup_datetime").alias("pickup"),
+        parse_zone_text("PULocationID").alias("zone_id"),
+    )
+
+
 # --- Month preparation ------------------------------------------------------------------------
 
 
@@ -132,9 +143,9 @@ def bootstrap_months(
     previous = manifest.get("months", {})
     schema = "tpep_pickup_datetime timestamp_ntz, PULocationID int, month string"
     written_months: set[str] = set()
-    if manifest:
+    if any(month["rows"] for month in previous.values()):
         # Months present in the output (partition values only; bounded by the calendar).
-        written_months = {r[0] for r in spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+        written_months = {r[0] for r in spark.read.schema(schema).options(**read_options()).csv(root)
                           .select("month").distinct().collect()}
     stale = [
         m for m in months
@@ -149,7 +160,7 @@ def bootstrap_months(
             .sortWithinPartitions("month", "tpep_pickup_datetime")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .options(**CSV_OPTIONS)
+            .options(**WRITE_OPTIONS)
             .partitionBy("month")
             .csv(root)
         )
@@ -164,7 +175,9 @@ def bootstrap_months(
         }
     }
     write_manifest(spark, root + "_manifest", document)
-    written = spark.read.schema(schema).options(**CSV_OPTIONS).csv(root)
+    if not fps:
+        return spark.createDataFrame([], schema).select("month", "tpep_pickup_datetime", "PULocationID")
+    written = spark.read.schema(schema).options(**read_options()).csv(root)
     # A month that has lost all its trips may still have an older folder.
     written = written.where(F.col("month").isin(*[m for m in months if m in fps]))
     return written.select("month", "tpep_pickup_datetime", "PULocationID")

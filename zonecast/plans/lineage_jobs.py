@@ -1,4 +1,4 @@
-"""Change-driven rebuild planning and scrape-compatible dashboard figures."""
+"""Rebuilding what changed inputs affect."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import config as C
-from zonecast.functions.paths import normalize_path
 from zonecast.operators import batches as B
 from zonecast.operators import lineage
 from zonecast.plans.demand_jobs import FEATURE_CODE_VERSION
@@ -77,42 +76,3 @@ def feature_cache_refresh(
     result.write.parquet(run_root + "/plan")
     current.write.mode("overwrite").parquet(root)
     return spark.read.parquet(run_root + "/plan")
-
-
-def scrape_compatible_rates(
-    spark: SparkSession, data_dir: str, scrape_seconds: int = 5, step_seconds: int = 15,
-) -> DataFrame:
-    """Dashboard figures as a metrics store computes them from counters scraped every ``scrape_seconds``.
-
-    Two series are produced at evaluation instants every ``step_seconds``:
-    ``predict_request_rate`` (per-second rate of /predict requests over 1 minute)
-    and ``prediction_increase`` (predictions per model version over 5 minutes).
-    For an instant T and range R the samples lie at scrape instants in
-    (T - R, T]; the counter difference between the first and last sample is
-    the number of events in (T - R + scrape, T], and it is extrapolated to
-    the whole range as the store does when the first sample lies within
-    1.1 sample intervals of the range start: multiplied by R / (R - scrape).
-    Counters are taken as long-running (no reset or start inside the range).
-    """
-    t = Tables(spark, data_dir)
-
-    def series(df: DataFrame, label: F.Column, range_seconds: int, metric: str, per_second: bool) -> DataFrame:
-        sampled = range_seconds - scrape_seconds
-        # The sample window (T - R + scrape, T] slides every step. Spark windows are [start, end), so
-        # events are placed one microsecond (the timestamp resolution) earlier: a <= t - 1us < b
-        # holds exactly when a < t <= b.
-        shifted = F.col("logged_at") - F.expr("INTERVAL 1 MICROSECOND")
-        # Evaluation instants are multiples of the step; windows start at the epoch plus an offset,
-        # so the offset makes every window end on one of those instants.
-        offset = (step_seconds - sampled % step_seconds) % step_seconds
-        w = F.window(shifted, f"{sampled} seconds", f"{step_seconds} seconds", f"{offset} seconds")
-        counts = df.groupBy(w.alias("w"), label.alias("label")).agg(F.count(F.lit(1)).alias("delta"))
-        increase = F.col("delta") * F.lit(range_seconds / sampled)
-        value = increase / F.lit(float(range_seconds)) if per_second else increase
-        return counts.select(F.lit(metric).alias("metric"), "label", F.col("w.end").alias("evaluated_at"),
-                             value.alias("value"))
-
-    requests = t.request_log.where(normalize_path("path") == C.PREDICT_PATH)
-    rate = series(requests, F.lit(C.PREDICT_PATH), 60, "predict_request_rate", True)
-    increase = series(t.prediction_log, F.col("model_version"), 300, "prediction_increase", False)
-    return rate.unionByName(increase)

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonecast import config as C
+from zonecast.functions.paths import normalize_path
+from zonecast.operators import counters
 from zonecast.operators import telemetry as tel
 from zonecast.sources.tables import Tables
 
@@ -119,3 +123,54 @@ def service_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p95 and p99 latency per normalized path and hour."""
     return tel.latency_percentiles_approx(Tables(spark, data_dir).request_log)
+
+
+def scrape_compatible_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures at every minute, as its metrics store computes them from counters.
+
+    Request rate over one minute; predictions, error shares and latency quantiles over five.
+    A figure is 0 while its counters stand still and null before they have been read twice;
+    shares and quantiles are null without requests.
+    """
+    t = Tables(spark, data_dir)
+    log = t.request_log
+    predict = log.where(normalize_path("path") == C.PREDICT_PATH)
+    second = F.unix_micros("logged_at") / 1_000_000
+    read = F.ceil(second / counters.READ_SECONDS) * counters.READ_SECONDS
+    asked = F.when(normalize_path("path") == C.PREDICT_PATH, read)
+    clocks = log.select(second.alias("s"), asked.alias("asked"), F.lit(None).cast("bigint").alias("predicted")).unionAll(
+        t.prediction_log.select(F.lit(None).cast("double"), F.lit(None).cast("bigint"), read)
+    )
+    ends = clocks.agg(F.ceil(F.min("s") / 60).alias("a"), F.floor(F.max("s") / 60).alias("b"), F.min("asked").alias("asked"), F.min("predicted").alias("predicted"))
+    minutes = ends.where("a <= b").select(F.explode(F.sequence("a", "b")).alias("m"), "asked", "predicted").withColumn("instant", F.col("m") * 60)
+
+    requests = counters.events_by_reading(predict, ["method", "status"])
+    increase = F.col("increase")
+    short = counters.increases(requests, ["method", "status"], 60).groupBy("instant").agg(F.sum(increase).alias("minute_requests"))
+    longer = counters.increases(requests, ["method", "status"], 300).groupBy("instant").agg(
+        F.sum(increase).alias("requests"),
+        *[F.sum(F.when(F.col("status").between(c * 100, c * 100 + 99), increase).otherwise(0.0)).alias(f"errors_{c}") for c in (5, 4)],
+    )
+    made = counters.increases(counters.events_by_reading(t.prediction_log, ["model_version"]), ["model_version"], 300)
+    made = made.groupBy("instant").agg(F.sum(increase).alias("made"))
+    timed = counters.increases(
+        counters.buckets_by_reading(predict, ["method"], "duration_seconds", C.LATENCY_BUCKETS), ["method", "bucket"], 300
+    )
+    sums = [F.sum(F.when(F.col("bucket") == i, increase).otherwise(0.0)) for i in range(len(C.LATENCY_BUCKETS) + 1)]
+    timed = timed.groupBy("instant").agg(F.array(*sums).alias("durations"))
+
+    found = minutes.join(short, "instant", "left").join(longer, "instant", "left").join(made, "instant", "left").join(timed, "instant", "left")
+
+    def known(start: str, value: str):
+        return F.when(F.col(start) + counters.READ_SECONDS <= F.col("instant"), F.coalesce(value, F.lit(0.0)))
+
+    total = F.element_at("durations", -1)
+    return found.select(
+        F.timestamp_seconds("instant").alias("instant"),
+        (known("asked", "minute_requests") / 60).alias("requests_per_second"),
+        known("predicted", "made").alias("predictions"),
+        F.when(F.col("requests") > 0, F.col("errors_5") / F.col("requests")).alias("share_5xx"),
+        F.when(F.col("requests") > 0, F.col("errors_4") / F.col("requests")).alias("share_4xx"),
+        tel.cumulative_quantile(F.col("durations"), total, 0.5, C.LATENCY_BUCKETS).alias("p50_seconds"),
+        tel.cumulative_quantile(F.col("durations"), total, 0.95, C.LATENCY_BUCKETS).alias("p95_seconds"),
+    )
