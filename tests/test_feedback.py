@@ -7,9 +7,10 @@ import pytest
 from zonecast.plans.demand_jobs import feature_build
 from zonecast.plans.monitoring_jobs import evaluation_table, prediction_log_load
 from zonecast.plans.replay_jobs import ReplayStore
-from zonecast.plans.training_jobs import prediction_feedback
+from zonecast.plans.training_jobs import batch_scoring, prediction_feedback
 from zonecast.operators.zones import borough_zones
-from zonecast.sources.prediction_lines import append_prediction_lines, read_prediction_lines
+from zonecast.sources.csv_files import read_csv_by_name
+from zonecast.sources.prediction_lines import LOG_SETTING, append_prediction_lines, read_prediction_lines
 from zonecast.sources.tables import PREDICTION_LOG, TRIP_BATCHES, TRIPS, ZONE_LOOKUP, Tables
 from zonecast.streaming.jobs import late_ground_truth
 
@@ -88,6 +89,40 @@ def test_prediction_lines_keep_every_value(spark, small_dir, tmp_path):
         read_prediction_lines(spark, path).collect()
 
 
+@pytest.mark.parametrize("line", ['{"zone_id": 1} {"zone_id": 2}', '{"zone_id": 1}, {"zone_id": 2}', '{"zone_id": 1} more', "[]", "7", '{"zone_id": "x"}'])
+def test_a_line_holds_exactly_one_object(spark, tmp_path, line):
+    (tmp_path / "lines.json").write_text(line)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_prediction_lines(spark, str(tmp_path)).collect()
+
+
+def test_csv_files_are_read_by_column_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,text\n1,"a, ""b"""\n')
+    (tmp_path / "b.csv").write_text('more,text,id\nx,"",2\ny,,3\nz,\\N,4\n')
+    rows = read_csv_by_name(spark, str(tmp_path), ["id", "text"]).collect()
+    assert {r.id: r.text for r in rows} == {"1": 'a, "b"', "2": "", "3": None, "4": "\\N"}
+    (tmp_path / "c.csv").write_text("id,logged_at\n5,2025-01-02T03:04:05+07:00\n6,soon\n")
+    with pytest.raises(ValueError, match="no column text"):
+        read_csv_by_name(spark, str(tmp_path), ["id", "text"])
+    with pytest.raises(Exception, match="unreadable logged_at: soon"):
+        read_csv_by_name(spark, str(tmp_path / "c.csv"), ["id"]).collect()
+
+
+def test_scored_requests_reach_monitoring_through_the_shared_log(spark, small_dir, tmp_path):
+    before = evaluation_table(spark, small_dir).count()
+    spark.conf.set(LOG_SETTING, str(tmp_path / "log"))
+    try:
+        scored = batch_scoring(spark, small_dir)
+        hours = ["zone_id", "target_datetime", "model_version"]
+        found = evaluation_table(spark, small_dir)
+        assert found.count() >= before
+        new = found.join(scored.select(hours), hours, "left_semi").count()
+        assert 0 < new == found.join(scored.select(*hours, "predicted_trip_count"), [*hours, "predicted_trip_count"], "left_semi").count()
+    finally:
+        spark.conf.unset(LOG_SETTING)
+    assert evaluation_table(spark, small_dir).count() == before
+
+
 def test_scored_requests_are_evaluated_with_served_ones(spark, small_dir):
     rows = prediction_feedback(spark, small_dir)
     found = {(r["zone_id"], r["target_datetime"]): r for r in rows.collect()}

@@ -13,9 +13,9 @@ from zonecast.plans import ingest_jobs, lineage_jobs, monitoring_jobs, scoring_j
 
 @pytest.fixture(scope="module")
 def copied_dir(spark, small_dir, tmp_path_factory):
-    """A private copy of the two tables the rebuild planner reads, so a test may change them."""
+    """A private copy of the tables that the refresh reads, so a test may change them."""
     root = str(tmp_path_factory.mktemp("tables"))
-    for name in ("trips", "trip_batches"):
+    for name in ("trips", "trip_batches", "zone_lookup"):
         spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(os.path.join(root, f"{name}.parquet"))
     return root
 
@@ -52,6 +52,34 @@ def test_feature_cache_refresh_detects_exactly_the_changed_day(spark, copied_dir
     assert rebuilt == {d for d in after if 0 <= (d - day).days <= 7}
 
 
+def test_refreshed_features_equal_a_fresh_build_and_a_broken_run_is_repeated(spark, copied_dir, monkeypatch):
+    from zonecast.plans import inputs
+    from zonecast.session import dataset_key, work_path
+    from zonecast.sources.tables import Tables
+
+    path = os.path.join(copied_dir, "trips.parquet")
+    trips = spark.read.parquet(path).cache()
+    day = F.to_date("tpep_pickup_datetime") == "2025-02-10"
+    trips.unionAll(trips.where(day)).coalesce(4).write.parquet(path + "_more")
+    lineage_jobs.feature_cache_refresh(spark, copied_dir)
+    spark.read.parquet(path + "_more").write.mode("overwrite").parquet(path)
+
+    def broken(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lineage_jobs, "replace_table", broken)
+        with pytest.raises(OSError, match="made up"):
+            lineage_jobs.feature_cache_refresh(spark, copied_dir)
+    again = lineage_jobs.feature_cache_refresh(spark, copied_dir)
+    assert again.where("rebuild_features").count() == 8
+    t = Tables(spark, copied_dir)
+    root = work_path(spark, "cache_state", dataset_key(t.path("trips"), t.path("trip_batches")))
+    found = spark.read.parquet(lineage_jobs.refreshed_tables(root)[1]).drop("date")
+    fresh = inputs.features(spark, copied_dir).select(found.columns)
+    assert found.count() == fresh.count() and found.exceptAll(fresh).isEmpty()
+
+
 def test_partition_fingerprints_count_every_row(spark, small_dir):
     got = {r["date"]: r["rows"] for r in ingest_jobs.partition_fingerprints(spark, small_dir).collect()}
     trips = spark.read.parquet(os.path.join(small_dir, "trips.parquet"))
@@ -123,6 +151,29 @@ def test_retrain_outcome_follows_the_monitoring_decision(spark, small_dir):
         assert out["decision"] == "not_needed" and out["gate_status"] is None
 
 
+def test_a_strict_reference_leads_to_a_retrain(spark, small_dir, tmp_path):
+    """The champion's recorded error is made up, so low that recent errors exceed it."""
+    for name in ("trips", "zone_lookup", "prediction_log"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    versions = spark.read.parquet(f"{small_dir}/model_versions.parquet")
+    versions.withColumn("validation_mae", F.lit(0.001)).write.parquet(f"{tmp_path}/model_versions.parquet")
+    out = training_jobs.retrain_outcome(spark, str(tmp_path), min_samples=1, preset_name="compact").first()
+    assert (out["evaluation_status"], out["decision"]) == ("retrain_recommended", "retrain")
+    assert out["snapshot_rows"] == out["train_rows"] + out["validation_rows"] > 0
+    assert out["gate_status"] == ("registered" if out["candidate_mae"] < out["baseline_mae"] else "not_registered")
+
+
+def test_promotion_review_weighs_zones_by_hours(spark, small_dir):
+    rows = training_jobs.promotion_review(spark, small_dir).collect()
+    (total,), zones = [r for r in rows if r["zone_id"] is None], [r for r in rows if r["zone_id"] is not None]
+    assert total["hours"] == sum(r["hours"] for r in zones) and len({r["zone_id"] for r in zones}) == len(zones) > 1
+    for name in ("champion_mae", "challenger_mae", "naive_mae"):
+        assert total[name] == pytest.approx(sum(r[name] * r["hours"] for r in zones) / total["hours"])
+    assert all(r["challenger_better"] == (r["challenger_mae"] < r["champion_mae"]) for r in rows)
+    with pytest.raises(LookupError, match="no model version"):
+        training_jobs.promotion_review(spark, small_dir, challenger="nobody")
+
+
 def test_monitoring_timeline_ages_and_figures(spark):
     import datetime as dt
 

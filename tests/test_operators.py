@@ -17,6 +17,8 @@ from zonecast.operators.demand import dense_demand
 from zonecast.operators.features import model_features
 from zonecast.operators.requests import validate_requests
 from zonecast.operators.zones import borough_zones
+from zonecast.sources.storage import read_current, replace_table
+from zonecast.sources.tables import PREDICTION_LOG
 
 
 def ramp(spark, zone, hours, offset=0, start=dt.datetime(2025, 1, 1)):
@@ -25,25 +27,19 @@ def ramp(spark, zone, hours, offset=0, start=dt.datetime(2025, 1, 1)):
 
 
 def test_dense_demand_fills_zero_and_filters_borough(spark):
-    trips = spark.createDataFrame(
-        [(dt.datetime(2025, 1, 27, 8, 5), 161), (dt.datetime(2025, 1, 27, 8, 14), 161),
-         (dt.datetime(2025, 1, 27, 9, 10), 236), (dt.datetime(2025, 1, 28, 0, 0), 161),  # next midnight: out
-         (None, 161), (dt.datetime(2025, 1, 27, 10, 0), None), (dt.datetime(2025, 1, 27, 10, 0), 132)],
-        "tpep_pickup_datetime timestamp_ntz, PULocationID int",
-    )
-    lookup = spark.createDataFrame(
-        [(161, "MANHATTAN", "Midtown Center", "x"), (236, "Manhattan", "Upper East Side North", "x"),
-         (132, "Queens", "JFK Airport", "x"), (4, " Manhattan", "Padded", "x"), (5, None, "Null", "x"),
-         (236, "Queens", "Duplicate", "x"), (7, "manhattan", "No Trips", "x")],
-        "LocationID int, Borough string, Zone string, service_zone string",
-    )
-    zones = borough_zones(lookup)
-    assert sorted(r.zone_id for r in zones.collect()) == [7, 161, 236]
-    d = dense_demand(trips, zones, dt.date(2025, 1, 27), dt.date(2025, 1, 27))
-    rows = {(r.timestamp.hour, r.zone_id): r.trip_count for r in d.collect()}
-    assert len(rows) == 72
-    assert rows[(8, 161)] == 2 and rows[(8, 236)] == 0 and rows[(9, 236)] == 1
-    assert sum(rows.values()) == 3
+    """A made-up harbour district with one quiet zone, and pickups just outside the day."""
+    day = dt.datetime(2025, 5, 6)
+    pickups = [(0, 31), (59, 31), (60, 31), (23 * 60 + 59, 48), (24 * 60, 48), (-1, 48), (300, 77), (300, None)]
+    rows = [(day + dt.timedelta(minutes=m), zone) for m, zone in pickups] + [(None, 31)]
+    trips = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, PULocationID int")
+    places = [(31, "HARBOUR", "Pier"), (48, "harbour", "Docks"), (52, "Harbour", "Lighthouse"), (48, "Hills", "Docks again"),
+              (77, "Hills", "Summit"), (80, "Harbour ", "Padded"), (81, None, "Nowhere")]
+    lookup = spark.createDataFrame(places, "LocationID int, Borough string, Zone string")
+    zones = borough_zones(lookup, "harbour")
+    assert sorted(r.zone_id for r in zones.collect()) == [31, 48, 52]
+    found = dense_demand(trips, zones, day.date(), day.date()).collect()
+    assert len(found) == 3 * 24
+    assert {(r.zone_id, r.timestamp.hour): r.trip_count for r in found if r.trip_count} == {(31, 0): 2, (31, 1): 1, (48, 23): 1}
 
 
 def test_hour_floor_keeps_spring_forward_hour(spark):
@@ -145,7 +141,7 @@ def test_fingerprint_is_order_free_and_sensitive(spark):
 
 @pytest.mark.parametrize("rows,error,status", [
     (0, None, "not_evaluated"), (50, 15.0, "insufficient_samples"), (100, 0.0, "within_threshold"),
-    (100, 12.5, "within_threshold"), (120, 15.0, "retrain_recommended"),
+    (100, 12.5, "within_threshold"), (101, 12.6, "retrain_recommended"),
 ])
 def test_monitoring_status_policy(spark, rows, error, status):
     data = [(dt.datetime(2025, 1, 28) + dt.timedelta(hours=i), error, error * error) for i in range(rows)]
@@ -157,16 +153,12 @@ def test_monitoring_status_policy(spark, rows, error, status):
 
 
 def test_latest_prediction_tie_breaks(spark):
-    t0 = dt.datetime(2025, 1, 28, 18, 1)
-    rows = [(t0, 161, dt.datetime(2025, 1, 28, 18), 112.0, "m", "2", "champion", "a"),
-            (t0, 161, dt.datetime(2025, 1, 28, 18), 112.0, "m", "2", "champion", "a"),
-            (t0, 161, dt.datetime(2025, 1, 28, 18), float("nan"), "m", "2", None, None),
-            (t0 - dt.timedelta(minutes=1), 161, dt.datetime(2025, 1, 28, 18), 500.0, "m", "2", "x", "z")]
-    log = spark.createDataFrame(rows, "logged_at timestamp, zone_id int, target_datetime timestamp_ntz, "
-                                      "predicted_trip_count double, model_name string, model_version string, "
-                                      "model_alias string, run_id string")
-    out = M.latest_predictions(log).collect()
-    assert len(out) == 1 and math.isnan(out[0].predicted_trip_count)
+    """Made-up predictions for one hour: the latest wins, then not-a-number over numbers, then the larger run."""
+    hour = dt.datetime(2025, 6, 1, 4)
+    logged = [(5, 900.0, "z"), (9, 3.5, "k"), (9, float("nan"), "b"), (9, float("nan"), "c"), (9, None, "y")]
+    rows = [(hour - dt.timedelta(minutes=60 - m), 48, hour, value, "boats", "7", None, run) for m, value, run in logged]
+    out = M.latest_predictions(spark.createDataFrame(rows, PREDICTION_LOG)).collect()
+    assert len(out) == 1 and math.isnan(out[0].predicted_trip_count) and out[0].run_id == "c"
 
 
 def test_bucket_quantile_matches_brute_force(spark):
@@ -257,13 +249,24 @@ def test_service_dashboard_agrees_with_its_parts(spark, small_dir):
         assert row.p95_seconds == (lat[w].p95_seconds if w in lat else None)
 
 
-def test_published_evaluations_keep_header_when_empty(spark, tmp_path):
+def test_summary_with_a_number_missing_is_refused(spark, tmp_path):
     from zonecast.plans.monitoring_jobs import publish_monitoring
+    from zonecast.sources.storage import read_manifest
 
-    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in M.EVALUATION_COLUMNS))
     summary = {"recent_mae": None, "recent_rmse": None, "reference_mae": 1.0, "threshold_mae": 1.25}
-    out = publish_monitoring(spark, empty, summary, {"alias": "champion"}, str(tmp_path), {})
-    back = spark.read.option("header", "true").csv(out["path"] + "/evaluations")
-    assert back.columns == list(M.EVALUATION_COLUMNS)
-    assert back.count() == 0
-    assert out["summary_written"]
+    assert publish_monitoring(spark, summary, {"alias": "champion"}, f"{tmp_path}/a", {})["summary_written"]
+    assert read_manifest(spark, f"{tmp_path}/a/summary")["threshold_mae"] == 1.25
+    refused = publish_monitoring(spark, {**summary, "recent_mae": math.nan}, {}, f"{tmp_path}/b", {})
+    assert refused["refused_fields"] == ["recent_mae"] and read_manifest(spark, f"{tmp_path}/b/summary") is None
+
+
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
+    root = f"{tmp_path}/table"
+    assert read_current(spark, root) is None
+    replace_table(spark.range(3), root)
+    broken = spark.range(5).withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("made up"))).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made up"):
+        replace_table(broken.select(F.col("id").cast("long")), root)
+    assert read_current(spark, root).count() == 3
+    replace_table(spark.range(2), root)
+    assert read_current(spark, root).count() == 2

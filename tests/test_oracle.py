@@ -18,12 +18,12 @@ CASES = [
     (demand_jobs, ["borough_zones", "hourly_counts", "historical_backfill", "feature_build"]),
     (snapshot_jobs, ["training_snapshot", "chronological_split", "split_profile", "label_check", "naive_baseline",
                      "validation_residuals", "error_by_zone", "hourly_actual_vs_predicted", "residual_histogram",
-                     "naive_backtest"]),
+                     "naive_backtest", "feature_drift"]),
     (ingest_jobs, ["trips_to_csv", "bootstrap_months", "batch_summary", "trip_profile", "top_zones",
                    "changed_days", "batch_validation", "missing_days"]),
     (scoring_jobs, ["request_validation", "point_in_time_features", "history_gaps"]),
     (monitoring_jobs, ["prediction_log_load", "latest_predictions", "evaluation_table", "recent_window", "performance_by_version",
-                       "champion_reference", "model_monitoring"]),
+                       "champion_reference", "model_monitoring", "monitoring_backfill"]),
     (service_jobs, ["request_counts", "request_rate", "error_rates", "prediction_counts", "prediction_histogram",
                     "active_model"]),
     (replay_jobs, ["daily_replay", "daily_batch_summary"]),

@@ -37,6 +37,7 @@ RECENT_LIMIT = 500
 MIN_SAMPLES = 100
 DEGRADATION_MULTIPLIER = 1.25
 CHAMPION_ALIAS = "champion"
+CHALLENGER_ALIAS = "challenger"
 
 # Service paths known to the scoring service; anything else is reported as 'other'.
 KNOWN_PATHS = ("/health", "/model-info", "/predict", "/metrics", "/docs", "/openapi.json")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -146,3 +147,66 @@ def summarize_recent(
         (status == "retrain_recommended").alias("retrain_recommended"),
         "latest_target_datetime",
     )
+
+
+def known_predictions(log: DataFrame, demand: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Evaluated predictions with the days, ``valid_from`` to ``valid_to``, on which they were the latest known.
+
+    ``appeared`` is the first day on which any prediction for the same zone, hour and
+    version could be evaluated. Repeats of a day collapse before they are ordered, so the
+    predictions for one hour are at most as many as the days.
+    """
+    known = F.to_date(F.from_utc_timestamp("logged_at", C.LOCAL_TIME_ZONE))
+    order = F.struct("logged_at", "predicted_trip_count", "run_id", "model_alias")
+    daily = log.groupBy(*PREDICTION_KEY, known.alias("known")).agg(F.max(order).alias("latest"))
+    actual = demand.select(
+        F.col("timestamp").alias("target_datetime"), F.col("zone_id").cast("int"), F.col("trip_count").alias("actual")
+    )
+    by_day = Window.partitionBy(*PREDICTION_KEY).orderBy("known")
+    first = F.greatest("known", F.to_date("target_datetime"), F.lit(str(start)).cast("date"))
+    replaced = F.coalesce(F.date_sub(F.lead("known").over(by_day), 1), F.lit(str(end)).cast("date"))
+    rows = daily.withColumns({"valid_from": first, "valid_to": replaced, "appeared": F.first(first).over(by_day)})
+    return (
+        rows.where("valid_from <= valid_to")
+        .join(actual, ["target_datetime", "zone_id"])
+        .withColumn("error", F.abs(F.col("latest.predicted_trip_count") - F.col("actual")))
+        .drop("latest", "known", "actual")
+    )
+
+
+def monitoring_by_day(
+    log: DataFrame, demand: DataFrame, versions: DataFrame, start: dt.date, end: dt.date,
+    recent_limit: int = C.RECENT_LIMIT, min_samples: int = C.MIN_SAMPLES, multiplier: float = C.DEGRADATION_MULTIPLIER,
+) -> DataFrame:
+    """The monitoring summary of every version at the end of every day, from what was known then.
+
+    ``versions`` has ``model_version`` and ``validation_mae``. All days come from one plan:
+    hours evaluated per target day tell how many target days reach back to the recent
+    rows of each day, and only predictions for those are looked at again.
+    """
+    check_policy(0.0, multiplier, min_samples, recent_limit)
+    rows = known_predictions(log, demand, start, end).withColumn("target_day", F.to_date("target_datetime"))
+    days = F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))
+    hours = rows.groupBy("model_version", "target_day", "zone_id", "target_datetime").agg(F.min("appeared").alias("appeared"))
+    counted = hours.groupBy("model_version", "target_day", "appeared").agg(F.count(F.lit(1)).alias("n"))
+    until = F.sequence(F.col("appeared"), F.lit(str(end)).cast("date"))
+    counted = counted.withColumn("date", F.explode(until)).groupBy("model_version", "date", "target_day").agg(F.sum("n").alias("n"))
+    later = Window.partitionBy("model_version", "date").orderBy(F.desc("target_day")).rowsBetween(Window.unboundedPreceding, -1)
+    looked_at = counted.withColumn("later", F.coalesce(F.sum("n").over(later), F.lit(0))).where(F.col("later") < recent_limit)
+    seen = rows.join(looked_at.select("model_version", "date", "target_day"), ["model_version", "target_day"])
+    seen = seen.where(F.col("date").between(F.col("valid_from"), F.col("valid_to")))
+    latest_first = Window.partitionBy("model_version", "date").orderBy(F.desc("target_datetime"), F.desc("zone_id"))
+    recent = seen.withColumn("rank", F.row_number().over(latest_first)).where(F.col("rank") <= recent_limit)
+    figures = recent.withColumn("squared", F.col("error") * F.col("error")).groupBy("date", "model_version").agg(
+        F.count(F.lit(1)).alias("evaluation_count"),
+        _mean_of_numbers("error").alias("recent_mae"),
+        F.sqrt(_mean_of_numbers("squared")).alias("recent_rmse"),
+        F.max("target_datetime").alias("latest_target_datetime"),
+    )
+    judged = versions.withColumn("date", F.explode(days)).withColumn("threshold_mae", F.col("validation_mae") * multiplier)
+    count = F.coalesce("evaluation_count", F.lit(0))
+    return judged.join(figures, ["date", "model_version"], "left").select(
+        "date", "model_version", count.cast("bigint").alias("evaluation_count"), "recent_mae", "recent_rmse", "threshold_mae",
+        status_column(count, F.col("recent_mae"), F.col("threshold_mae"), min_samples).alias("evaluation_status"),
+        "latest_target_datetime",
+    )

@@ -14,7 +14,9 @@ from zonecast.plans import inputs
 from zonecast.session import dataset_key, work_path
 from zonecast.sources.storage import (
     day_fingerprints,
+    read_current,
     read_manifest,
+    replace_table,
     table_fingerprint,
     try_read_parquet,
     write_day_partitions,
@@ -170,7 +172,7 @@ def feature_build(
         "end": str(end),
         "input_fingerprints": [list(x) for x in fp_rows],
     }
-    current = try_read_parquet(spark, feature_root)
+    current = read_current(spark, feature_root)
     unchanged = (
         not force
         and manifest is not None
@@ -183,15 +185,13 @@ def feature_build(
     if not unchanged:
         demand_rows = published.select("timestamp", F.col("zone_id").cast("int"), "zone", "trip_count")
         table = model_features(demand_rows).select(*FEATURE_COLUMNS)
-        table.repartition("zone_id").sortWithinPartitions("zone_id", "timestamp").write.mode("overwrite").parquet(
-            feature_root
-        )
-        written = spark.read.parquet(feature_root)
+        replace_table(table.repartition("zone_id").sortWithinPartitions("zone_id", "timestamp"), feature_root)
+        written = read_current(spark, feature_root)
         rows, fp = table_fingerprint(written)
         manifest = {**wanted, "rows": rows, "output_fingerprint": fp}
     if not unchanged or changed:
         write_manifest(spark, manifest_path, {**manifest, "sources": {**known, **sources}})
-    return spark.read.parquet(feature_root).select(*FEATURE_COLUMNS)
+    return read_current(spark, feature_root).select(*FEATURE_COLUMNS)
 
 
 FEATURE_BUILD_SQL = f"""

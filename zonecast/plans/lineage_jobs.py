@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from zonecast import config as C
 from zonecast.operators import batches as B
 from zonecast.operators import lineage
+from zonecast.operators.features import model_features
+from zonecast.plans import inputs
 from zonecast.plans.demand_jobs import FEATURE_CODE_VERSION
 from zonecast.session import dataset_key, run_id, work_path
-from zonecast.sources.storage import try_read_parquet
+from zonecast.sources.storage import read_current, replace_table, write_day_partitions
 from zonecast.sources.tables import Tables
 
 
@@ -20,14 +22,15 @@ def feature_cache_refresh(
     spark: SparkSession, data_dir: str, start: dt.date = C.HISTORY_START, end: dt.date = C.HISTORY_END,
     code_version: str = FEATURE_CODE_VERSION,
 ) -> DataFrame:
-    """Decide which days of demand and features to rebuild.
+    """Rebuild the days of demand and features whose inputs changed since the last run, and return what was decided.
 
     Each day's input fingerprint combines the trips of that pickup day, the
     distinct delivered lines of that batch day, the code version and the
     range. It is compared with the fingerprints saved by the last run:
     a changed or added day rebuilds its demand, and features of that day and
-    the following seven days (their lags reach a week back) are rebuilt. The
-    current fingerprints are then saved for the next run.
+    the following seven days (their lags reach a week back) are rebuilt. A day
+    that has lost its trips has no demand. Only when both tables are written are
+    the current fingerprints saved, so a run that breaks off is repeated in full.
     """
     t = Tables(spark, data_dir)
     root = work_path(spark, "cache_state", dataset_key(t.path("trips"), t.path("trip_batches")))
@@ -51,7 +54,7 @@ def feature_cache_refresh(
     run_root = f"{root}_runs/{run_id()}"
     fingerprints.write.parquet(run_root + "/fingerprints")
     current = spark.read.parquet(run_root + "/fingerprints")
-    previous = try_read_parquet(spark, root)
+    previous = read_current(spark, root)
     if previous is None:
         previous = spark.createDataFrame([], "date date, fingerprint string")
     joined = current.alias("c").join(previous.alias("p"), "date", "full_outer").select(
@@ -69,10 +72,35 @@ def feature_cache_refresh(
     ).distinct()
     result = plan.join(dirty.withColumn("rebuild_features", F.lit(True)), "date", "left").select(
         "date", "status", "fingerprint", "previous_fingerprint",
-        F.col("status").isin("added", "changed").alias("rebuild_demand"),
-        (F.coalesce(F.col("rebuild_features"), F.lit(False)) & F.col("fingerprint").isNotNull()).alias("rebuild_features"),
+        (F.col("status") != "unchanged").alias("rebuild_demand"),
+        F.coalesce(F.col("rebuild_features"), F.lit(False)).alias("rebuild_features"),
     )
-    # The plan is written before the saved fingerprints are replaced, since it reads them.
+    # The plan is written first, since it reads the fingerprints that the end of the run replaces.
     result.write.parquet(run_root + "/plan")
-    current.write.mode("overwrite").parquet(root)
-    return spark.read.parquet(run_root + "/plan")
+    decided = spark.read.parquet(run_root + "/plan")
+    rebuild_days(spark, data_dir, decided, root)
+    replace_table(current, root)
+    return decided
+
+
+def rebuild_days(spark: SparkSession, data_dir: str, plan: DataFrame, root: str) -> None:
+    """Write demand and features of the days that ``plan`` marks, each as one partition of ``root``'s tables."""
+    demand_root, feature_root = refreshed_tables(root)
+
+    def days(flag: str) -> list[dt.date]:
+        return sorted(r["date"] for r in plan.where(flag).select("date").collect())  # at most the days of the calendar
+
+    changed, affected = days("rebuild_demand"), days("rebuild_features")
+    if not changed:
+        return
+    rows = inputs.demand(spark, data_dir, changed[0], changed[-1]).withColumn("date", F.to_date("timestamp"))
+    write_day_partitions(spark, rows.where(F.col("date").isin(changed)), demand_root, force=True, sort_within=["timestamp", "zone_id"])
+    first = affected[0] - dt.timedelta(days=C.HISTORY_HOURS // 24)
+    history = spark.read.parquet(demand_root).where(F.col("date").between(F.lit(str(first)).cast("date"), F.lit(str(affected[-1])).cast("date")))
+    features = model_features(history.drop("date")).withColumn("date", F.to_date("timestamp")).where(F.col("date").isin(affected))
+    write_day_partitions(spark, features, feature_root, force=True, sort_within=["timestamp", "zone_id"])
+
+
+def refreshed_tables(root: str) -> tuple[str, str]:
+    """Where the refreshed demand and features are kept, a folder for each day."""
+    return f"{root}_demand", f"{root}_features"

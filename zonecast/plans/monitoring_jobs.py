@@ -13,7 +13,7 @@ from zonecast.operators import monitoring as M
 from zonecast.plans import inputs
 from zonecast.plans.demand_jobs import HISTORICAL_BACKFILL_SQL
 from zonecast.session import dataset_key, run_id, work_path
-from zonecast.sources.prediction_lines import append_prediction_lines, read_prediction_lines
+from zonecast.sources.prediction_lines import append_prediction_lines, read_prediction_lines, shared_log
 from zonecast.sources.storage import write_manifest
 from zonecast.sources.tables import Tables
 
@@ -28,9 +28,16 @@ def prediction_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 PREDICTION_LOG_LOAD_SQL = "SELECT * FROM prediction_log"
 
 
+def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logged predictions: the served ones of the table, and those appended to the session's shared log."""
+    served = Tables(spark, data_dir).prediction_log
+    path = shared_log(spark)
+    return served.unionByName(read_prediction_lines(spark, path)) if path else served
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently logged prediction per zone, target hour and model version."""
-    return M.latest_predictions(Tables(spark, data_dir).prediction_log)
+    return M.latest_predictions(prediction_log(spark, data_dir))
 
 
 LATEST_PREDICTIONS_SQL = """
@@ -45,8 +52,7 @@ FROM (
 
 
 def evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return M.evaluation_table(M.latest_predictions(t.prediction_log), inputs.demand(spark, data_dir))
+    return M.evaluation_table(latest_predictions(spark, data_dir), inputs.demand(spark, data_dir))
 
 
 def evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +101,19 @@ FROM o LEFT JOIN x USING (model_version)
 """
 
 
-def champion_row(model_versions: DataFrame, alias: str = C.CHAMPION_ALIAS) -> dict:
-    """The registry row whose alias equals ``alias`` exactly; refuses none, several, or a missing MAE."""
+def alias_row(model_versions: DataFrame, alias: str) -> dict:
+    """The registry row whose alias equals ``alias`` exactly; refuses none or several."""
     rows = model_versions.where(F.col("alias") == F.lit(alias)).limit(2).collect()
     if not rows:
         raise LookupError(f"no model version has alias {alias!r}")
     if len(rows) > 1:
         raise LookupError(f"several model versions have alias {alias!r}")
-    row = rows[0].asDict()
+    return rows[0].asDict()
+
+
+def champion_row(model_versions: DataFrame, alias: str = C.CHAMPION_ALIAS) -> dict:
+    """The registry row of ``alias``, which must have a validation error."""
+    row = alias_row(model_versions, alias)
     mae = row.get("validation_mae")
     if mae is None or (isinstance(mae, float) and math.isnan(mae)):
         raise ValueError(f"model version {row['model_version']} has no validation MAE")
@@ -151,19 +162,12 @@ def monitoring_summary(
     ).select(*SUMMARY_COLUMNS)
 
 
-def publish_monitoring(spark: SparkSession, evaluations_df: DataFrame, summary_row: dict, champion: dict,
-                       root: str, params: dict) -> dict:
-    """Write the evaluation rows (CSV, header even when empty) and the summary (JSON).
+def publish_monitoring(spark: SparkSession, summary_row: dict, champion: dict, path: str, params: dict) -> dict:
+    """Write the summary (JSON) beside the evaluation rows.
 
     A summary holding a non-finite number is refused: it is not written, and a
     refusal note naming the fields is written in its place. Returns what was written.
     """
-    run = run_id()
-    path = f"{root}/run={run}"
-    # Detail rows grow with the prediction log: every task writes its own part file.
-    evaluations_df.select(*M.EVALUATION_COLUMNS).write.mode("overwrite").option("header", "true").csv(
-        path + "/evaluations"
-    )
     not_finite = [
         key for key in ("recent_mae", "recent_rmse", "reference_mae", "threshold_mae")
         if isinstance(summary_row.get(key), float) and not math.isfinite(summary_row[key])
@@ -190,24 +194,31 @@ def model_monitoring(
     min_samples: int = C.MIN_SAMPLES,
     multiplier: float = C.DEGRADATION_MULTIPLIER,
     alias: str = C.CHAMPION_ALIAS,
-    publish: bool = True,
 ) -> DataFrame:
     """Evaluate the champion's logged predictions against actual demand and decide whether to retrain.
 
-    Publishes the evaluation rows and the summary under the shared work folder.
+    The evaluation rows are written under the shared work folder and the summary is made from them.
+    When it recommends a retrain, the run goes on to it: snapshot, training and quality gate.
     The retraining itself is :func:`zonecast.plans.training_jobs.retrain_outcome`.
     """
     t = Tables(spark, data_dir)
     champion = champion_row(t.model_versions, alias)
-    ev = evaluations(spark, data_dir)
-    summary = monitoring_summary(ev, champion, recent_limit, min_samples, multiplier)
-    if publish:
-        row = summary.first().asDict()
-        mine = ev.where(F.col("model_version") == F.lit(str(champion["model_version"])))
-        root = work_path(spark, "monitoring", dataset_key(t.path("prediction_log"), t.path("trips")))
-        publish_monitoring(spark, mine, row, champion, root, {
-            "recent_limit": recent_limit, "min_samples": min_samples, "degradation_multiplier": multiplier,
-        })
+    M.check_policy(float(champion["validation_mae"]), multiplier, min_samples, recent_limit)
+    path = work_path(spark, "monitoring", dataset_key(t.path("prediction_log"), t.path("trips")), f"run={run_id()}")
+    # Detail rows grow with the prediction log: every task writes its own part file.
+    mine = evaluations(spark, data_dir).where(F.col("model_version") == F.lit(str(champion["model_version"])))
+    mine.select(*M.EVALUATION_COLUMNS).write.parquet(path + "/evaluations")
+    evaluated = spark.read.schema(mine.select(*M.EVALUATION_COLUMNS).schema).parquet(path + "/evaluations")
+    summary = monitoring_summary(evaluated, champion, recent_limit, min_samples, multiplier)
+    found = summary.first().asDict()
+    retrained = {"reason": "performance_within_threshold"}
+    if found["retrain_recommended"]:
+        from zonecast.plans.training_jobs import retrain  # training reads this module's registry rows
+
+        retrained = retrain(spark, data_dir, found["latest_target_datetime"].date())
+    publish_monitoring(spark, found, champion, path, {
+        "recent_limit": recent_limit, "min_samples": min_samples, "degradation_multiplier": multiplier, "retrain": retrained,
+    })
     return summary
 
 
@@ -227,3 +238,45 @@ SELECT (SELECT model_version FROM c) AS model_version, CAST(n AS BIGINT) AS eval
   CASE WHEN n >= 100 AND (mae > (SELECT ref FROM c) * 1.25 AND NOT isnan(mae)) THEN 'retrain' ELSE 'not_needed' END AS decision
 FROM a
 """
+
+
+def monitoring_backfill(
+    spark: SparkSession, data_dir: str, start: dt.date = C.SCORING_START, end: dt.date = C.SCORING_END,
+    recent_limit: int = C.RECENT_LIMIT, min_samples: int = C.MIN_SAMPLES, multiplier: float = C.DEGRADATION_MULTIPLIER,
+) -> DataFrame:
+    """What monitoring would have said at the end of every past day, for every version that has a validation error.
+
+    A day sees the predictions logged before the midnight that ends it, local time, and the
+    demand up to then, so what came later never changes its row.
+    """
+    versions = Tables(spark, data_dir).model_versions.where("validation_mae is not null").select("model_version", "validation_mae")
+    demand = inputs.demand(spark, data_dir, end=end)
+    return M.monitoring_by_day(prediction_log(spark, data_dir), demand, versions, start, end, recent_limit, min_samples, multiplier)
+
+
+MONITORING_BACKFILL_SQL = f"""
+WITH d AS ({HISTORICAL_BACKFILL_SQL}),
+v AS (SELECT model_version, validation_mae * 1.25 AS threshold_mae FROM model_versions WHERE validation_mae IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2025-01-27', DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS date),
+e AS (
+  SELECT p.*, abs(p.predicted_trip_count - d.trip_count) AS error,
+    CAST(timezone('America/New_York', p.logged_at) AS DATE) AS known
+  FROM prediction_log p JOIN d ON d.timestamp = p.target_datetime AND d.zone_id = p.zone_id
+), l AS (
+  SELECT days.date, e.model_version, e.zone_id, e.target_datetime, e.error,
+    row_number() OVER (PARTITION BY days.date, e.zone_id, e.target_datetime, e.model_version
+      ORDER BY logged_at DESC, predicted_trip_count DESC NULLS LAST, run_id DESC NULLS LAST, model_alias DESC NULLS LAST) AS n
+  FROM days JOIN e ON e.known <= days.date AND e.target_datetime < days.date + INTERVAL 1 DAY
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY date, model_version ORDER BY target_datetime DESC, zone_id DESC) AS rank FROM l WHERE n = 1
+), a AS (
+  SELECT date, model_version, count(*) AS n, coalesce(avg(error) FILTER (WHERE NOT isnan(error)), 'NaN'::DOUBLE) AS mae,
+    coalesce(sqrt(avg(error * error) FILTER (WHERE NOT isnan(error))), 'NaN'::DOUBLE) AS rmse, max(target_datetime) AS latest
+  FROM r WHERE rank <= 500 GROUP BY 1, 2
+)
+SELECT date, model_version, CAST(coalesce(n, 0) AS BIGINT) AS evaluation_count, mae AS recent_mae, rmse AS recent_rmse, threshold_mae,
+  CASE WHEN n IS NULL THEN 'not_evaluated' WHEN n < 100 THEN 'insufficient_samples'
+    WHEN mae > threshold_mae AND NOT isnan(mae) THEN 'retrain_recommended' ELSE 'within_threshold' END AS evaluation_status,
+  latest AS latest_target_datetime
+FROM days CROSS JOIN v LEFT JOIN a USING (date, model_version)
+"""

@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from zonecast import config as C
 from zonecast.functions.timecols import ntz_lit
 from zonecast.operators import evaluation as ev
-from zonecast.operators.features import FEATURE_COLUMNS
+from zonecast.operators.drift import population_stability
+from zonecast.operators.features import FEATURE_COLUMNS, MODEL_FEATURES
 from zonecast.plans import inputs
-from zonecast.plans.demand_jobs import FEATURE_BUILD_SQL
-from zonecast.session import dataset_key, work_path
-from zonecast.sources.storage import read_manifest, table_fingerprint, write_manifest
+from zonecast.plans.demand_jobs import FEATURE_BUILD_SQL, feature_build
+from zonecast.session import dataset_key, run_id, work_path
+from zonecast.sources.storage import read_current, read_manifest, replace_table, table_fingerprint, write_manifest
 from zonecast.sources.tables import Tables
 
 
+#: The lags and rolling means.
+DRIFT_FEATURES = [name for name in MODEL_FEATURES if name.startswith(("lag_", "rolling_"))]
+
+
 class SnapshotChanged(RuntimeError):
     """The stored snapshot no longer matches the fingerprint recorded when it was written."""
 
@@ -53,8 +58,8 @@ def write_training_snapshot(spark: SparkSession, features: DataFrame, path: str,
     ``source`` is the fingerprint of the inputs behind the features, by which later jobs see whether they changed.
     """
     rows = inputs.snapshot_rows(features, cutoff).select(*FEATURE_COLUMNS)
-    rows.repartition("zone_id").sortWithinPartitions("zone_id", "timestamp").write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    replace_table(rows.repartition("zone_id").sortWithinPartitions("zone_id", "timestamp"), path)
+    written = read_current(spark, path)
     description = describe_snapshot(written)
     if description["rows"] == 0:
         raise ValueError(f"snapshot up to {cutoff} is empty")
@@ -69,7 +74,7 @@ def load_verified_snapshot(spark: SparkSession, path: str) -> DataFrame:
     description = read_manifest(spark, path + "_description")
     if description is None:
         raise SnapshotChanged(f"no description recorded for snapshot {path}")
-    snapshot = spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    snapshot = read_current(spark, path).select(*FEATURE_COLUMNS)
     _, fingerprint = table_fingerprint(snapshot, FEATURE_COLUMNS)
     if fingerprint != description.get("fingerprint"):
         raise SnapshotChanged(f"snapshot {path} changed since it was written")
@@ -88,8 +93,44 @@ SNAPSHOT_SQL = f"SELECT * FROM ({FEATURE_BUILD_SQL}) WHERE timestamp < TIMESTAMP
 TRAINING_SNAPSHOT_SQL = SNAPSHOT_SQL
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = C.TRAINING_CUTOFF, features: list[str] = DRIFT_FEATURES
+) -> DataFrame:
+    """How far each zone's features of every week after the training cutoff lie from those before it."""
+    rows = feature_build(spark, data_dir)
+    seen = F.col("timestamp") < ntz_lit(cutoff + dt.timedelta(days=1))
+    return population_stability(rows.where(seen), rows.where(~seen), features)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH f AS (
+  UNPIVOT (SELECT timestamp, zone_id, {', '.join(DRIFT_FEATURES)} FROM ({FEATURE_BUILD_SQL}))
+  ON {', '.join(DRIFT_FEATURES)} INTO NAME feature VALUE value
+), r AS (
+  SELECT zone_id, feature, list(value) AS reference, avg(value) AS reference_mean FROM f WHERE timestamp < TIMESTAMP '2025-01-27' GROUP BY 1, 2
+), c AS (
+  SELECT CAST(date_trunc('week', timestamp) AS DATE) AS week_start, zone_id, feature, list(value) AS current, avg(value) AS current_mean
+  FROM f WHERE timestamp >= TIMESTAMP '2025-01-27' GROUP BY 1, 2, 3
+), e AS (
+  SELECT *, list_sort(list_distinct(list_transform(range(1, 10), lambda k: list_sort(reference)[(k * len(reference) + 9) // 10]))) AS edges
+  FROM r JOIN c USING (zone_id, feature)
+), b AS (
+  SELECT *, list_transform(range(0, len(edges) + 1), lambda i: [
+    greatest(len(list_filter(reference, lambda v: len(list_filter(edges, lambda x: x < v)) = i)) / len(reference), 0.0001),
+    greatest(len(list_filter(current, lambda v: len(list_filter(edges, lambda x: x < v)) = i)) / len(current), 0.0001)]) AS shares
+  FROM e
+)
+SELECT week_start, zone_id, feature, CAST(len(current) AS BIGINT) AS rows, reference_mean, current_mean,
+  list_sum(list_transform(shares, lambda s: (s[2] - s[1]) * ln(s[2] / s[1]))) AS psi
+FROM b
+"""
+
+
 def _snapshot(spark: SparkSession, data_dir: str, cutoff: dt.date) -> DataFrame:
-    return inputs.snapshot(spark, data_dir, cutoff)
+    """The snapshot's rows, written once for a report, so that its steps do not count the trips again."""
+    path = work_path(spark, "reports", run_id())
+    inputs.snapshot(spark, data_dir, cutoff).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def chronological_split(spark: SparkSession, data_dir: str, cutoff: dt.date = C.TRAINING_CUTOFF,

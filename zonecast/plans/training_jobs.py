@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,13 @@ from zonecast.operators import point_in_time as pit
 from zonecast.operators.boosting import BoostingParams, PoissonBoosting, PoissonBoostingModel
 from zonecast.operators.demand import hour_grid
 from zonecast.operators.features import MODEL_FEATURES, TARGET
-from zonecast.operators.monitoring import latest_predictions
 from zonecast.plans import inputs
-from zonecast.plans.monitoring_jobs import champion_row, evaluations, monitoring_summary
+from zonecast.plans.demand_jobs import feature_build
+from zonecast.plans.monitoring_jobs import alias_row, champion_row, evaluations, monitoring_summary, prediction_log
 from zonecast.plans.scoring_jobs import accepted_requests, demand_history, request_validation
 from zonecast.plans.snapshot_jobs import load_verified_snapshot, snapshot_location, write_training_snapshot
-from zonecast.session import dataset_key, run_id, work_path
+from zonecast.session import run_id, work_path
+from zonecast.sources.prediction_lines import LOG_SETTING, append_prediction_lines, shared_log
 from zonecast.sources.storage import read_manifest, table_fingerprint, write_manifest
 from zonecast.sources.tables import Tables
 
@@ -39,10 +41,10 @@ def preset(name: str) -> BoostingParams:
 
 
 def params_from_registry(row: dict) -> BoostingParams:
-    return BoostingParams(
-        learning_rate=float(row["learning_rate"]), max_iter=int(row["max_iter"]),
-        max_leaf_nodes=int(row["max_leaf_nodes"]), l2_regularization=float(row["l2_regularization"]), seed=C.SEED,
-    )
+    """The hyperparameters of a registered version; where it has none, those of the default preset."""
+    names = ("learning_rate", "max_iter", "max_leaf_nodes", "l2_regularization")
+    known = {name: row[name] for name in names if row[name] is not None}
+    return replace(preset(C.DEFAULT_PRESET), **known)
 
 
 class TrainingContext:
@@ -199,14 +201,16 @@ def served(prediction: F.Column) -> F.Column:
     return F.when(F.isnan(prediction) | prediction.isNull() | (prediction < 0), F.lit(0.0)).otherwise(prediction)
 
 
-def append_prediction_log(spark: SparkSession, scored: DataFrame, data_dir: str) -> None:
-    """Append scored rows to the prediction log with a UTC ``logged_at``."""
-    t = Tables(spark, data_dir)
-    log_path = work_path(spark, "prediction_log", dataset_key(t.path("prediction_log")))
-    scored.select(
-        F.current_timestamp().alias("logged_at"), F.col("zone_id").cast("int"), "target_datetime",
-        "predicted_trip_count", "model_name", "model_version", "model_alias", "run_id",
-    ).write.mode("append").parquet(log_path)
+def append_prediction_log(spark: SparkSession, scored: DataFrame, data_dir: str) -> str:
+    """Append scored rows to the session's shared log, or to a log of this run if it names none; returns its folder.
+
+    The rows are logged later than everything that is in the log, also if clocks differ.
+    """
+    path = shared_log(spark) or work_path(spark, "prediction_log", run_id())
+    last = prediction_log(spark, data_dir).agg(F.max("logged_at")).first()[0]
+    later = F.greatest(F.current_timestamp(), F.lit(last) + F.expr("interval 1 microsecond"))
+    append_prediction_lines(scored.withColumn("logged_at", later), path)
+    return path
 
 
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,21 +241,27 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the waiting requests with the champion and evaluate it on served and newly scored predictions together.
+    """Score the waiting requests, append them to the shared log, and evaluate the champion on that log.
 
-    A new score replaces the served prediction of the same zone and hour. Hours without actual demand yet are left out.
+    A new score is later than the served prediction for the same zone and hour, so it takes
+    its place. Hours without actual demand yet are left out.
     """
     champion = str(champion_row(Tables(spark, data_dir).model_versions)["model_version"])
-    keys = ["zone_id", "target_datetime"]
-    columns = [*keys, "source", "predicted_trip_count"]
-    scored = batch_scoring(spark, data_dir).withColumn("source", F.lit("scored")).select(columns).dropDuplicates(keys)
-    served_log = Tables(spark, data_dir).prediction_log.where(F.col("model_version") == champion)
-    earlier = latest_predictions(served_log).withColumn("source", F.lit("served")).select(columns).join(scored, keys, "left_anti")
-    actual = inputs.demand(spark, data_dir).select(
-        F.col("timestamp").alias("target_datetime"), F.col("zone_id").cast("int"), F.col("trip_count").cast("int").alias("actual_trip_count")
+    earlier = prediction_log(spark, data_dir).agg(F.max("logged_at")).first()[0]
+    own = shared_log(spark) is None
+    if own:
+        spark.conf.set(LOG_SETTING, work_path(spark, "prediction_log", run_id()))
+    try:
+        batch_scoring(spark, data_dir)
+        found = evaluations(spark, data_dir).where(F.col("model_version") == champion)
+    finally:
+        if own:
+            spark.conf.unset(LOG_SETTING)
+    served_before = F.lit(False) if earlier is None else F.col("logged_at") <= F.lit(earlier)
+    return found.select(
+        "zone_id", "target_datetime", F.when(served_before, "served").otherwise("scored").alias("source"),
+        "predicted_trip_count", "actual_trip_count", "absolute_error",
     )
-    error = F.abs(F.col("predicted_trip_count") - F.col("actual_trip_count"))
-    return scored.unionByName(earlier).join(actual, keys).select(*columns, "actual_trip_count", error.alias("absolute_error"))
 
 
 def replay_backtest(spark: SparkSession, data_dir: str, start: dt.date = C.SCORING_START,
@@ -282,36 +292,68 @@ def replay_backtest(spark: SparkSession, data_dir: str, start: dt.date = C.SCORI
     return result
 
 
+def retrain(spark: SparkSession, data_dir: str, cutoff: dt.date, preset_name: str = C.DEFAULT_PRESET) -> dict:
+    """Snapshot up to the whole ``cutoff`` day, train, and register the model if it beats the naive baseline."""
+    ctx = TrainingContext(spark, data_dir, cutoff, features=inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END)))
+    base, cand = evaluate_candidates(ctx, [preset_name])
+    passed = cand["mae"] < base["mae"]
+    if passed:
+        write_manifest(spark, work_path(spark, "registry", ctx.fingerprint[:20], "retrained"), {
+            "snapshot": ctx.path, "mae": cand["mae"], "baseline_mae": base["mae"], "params": cand["params"].__dict__,
+        })
+    return {
+        "reason": "retrain_recommended", "snapshot_cutoff": cutoff, "snapshot_rows": ctx.train_rows + ctx.validation_rows,
+        "train_rows": ctx.train_rows, "validation_rows": ctx.validation_rows, "candidate_mae": cand["mae"],
+        "baseline_mae": base["mae"], "gate_status": "registered" if passed else "not_registered",
+    }
+
+
+RETRAIN_OUTCOME = (
+    "evaluation_status string, decision string, reason string, snapshot_cutoff date, snapshot_rows bigint, "
+    "train_rows bigint, validation_rows bigint, candidate_mae double, baseline_mae double, gate_status string"
+)
+
+
 def retrain_outcome(spark: SparkSession, data_dir: str, recent_limit: int = C.RECENT_LIMIT,
                     min_samples: int = C.MIN_SAMPLES, multiplier: float = C.DEGRADATION_MULTIPLIER,
                     preset_name: str = C.DEFAULT_PRESET) -> DataFrame:
-    """Retrain when monitoring recommends it: snapshot up to the latest evaluated day, train, gate.
+    """Retrain when monitoring recommends it, on a snapshot up to the latest evaluated day.
 
     Returns one row with the monitoring status, the decision and, when a
     retrain ran, the new snapshot's cutoff and rows, the validation errors and
     the gate outcome.
     """
-    t = Tables(spark, data_dir)
-    champion = champion_row(t.model_versions)
+    champion = champion_row(Tables(spark, data_dir).model_versions)
     summary = monitoring_summary(evaluations(spark, data_dir), champion, recent_limit, min_samples, multiplier).first()
-    schema = (
-        "evaluation_status string, decision string, reason string, snapshot_cutoff date, snapshot_rows bigint, "
-        "train_rows bigint, validation_rows bigint, candidate_mae double, baseline_mae double, gate_status string"
-    )
-    if not summary["retrain_recommended"]:
-        return spark.createDataFrame([(summary["evaluation_status"], "not_needed", "performance_within_threshold",
-                                       None, None, None, None, None, None, None)], schema)
-    cutoff = summary["latest_target_datetime"].date()
-    ctx = TrainingContext(spark, data_dir, cutoff, features=inputs.features(spark, data_dir, end=min(cutoff, C.HISTORY_END)))
-    results = evaluate_candidates(ctx, [preset_name])
-    base, cand = results[0], results[1]
-    passed = cand["mae"] < base["mae"]
-    if passed:
-        write_manifest(spark, work_path(spark, "registry", ctx.fingerprint[:20], "retrained"), {
-            "snapshot": ctx.path, "mae": cand["mae"], "baseline_mae": base["mae"], "params": cand["params"].__dict__,
-        })
-    return spark.createDataFrame([(
-        summary["evaluation_status"], "retrain", "retrain_recommended", cutoff,
-        ctx.train_rows + ctx.validation_rows, ctx.train_rows, ctx.validation_rows, cand["mae"], base["mae"],
-        "registered" if passed else "not_registered",
-    )], schema)
+    outcome = {"decision": "not_needed", "reason": "performance_within_threshold"}
+    if summary["retrain_recommended"]:
+        outcome = {"decision": "retrain", **retrain(spark, data_dir, summary["latest_target_datetime"].date(), preset_name)}
+    outcome["evaluation_status"] = summary["evaluation_status"]
+    names = [field.split()[0] for field in RETRAIN_OUTCOME.split(", ")]
+    return spark.createDataFrame([tuple(map(outcome.get, names))], RETRAIN_OUTCOME)
+
+
+def promotion_review(spark: SparkSession, data_dir: str, champion: str = C.CHAMPION_ALIAS, challenger: str = C.CHALLENGER_ALIAS) -> DataFrame:
+    """Compare the challenger with the champion, zone by zone and in total, on hours that neither has seen.
+
+    Each is fitted anew with its own hyperparameters on the features before the UTC day of
+    its registration; the later of the two days starts the holdout. The row without a zone
+    is the total. Nothing is promoted: that is left to a person.
+    """
+    versions = Tables(spark, data_dir).model_versions
+    rows = feature_build(spark, data_dir)
+    # The session's clock is UTC, so naive values of instants are UTC too.
+    found = [alias_row(versions.withColumn("day", F.to_date("registered_at")), alias) for alias in (champion, challenger)]
+    holdout = rows.where(F.col("timestamp") >= ntz_lit(max(row["day"] for row in found)))
+    errors = {"naive_mae": F.abs(F.col(TARGET) - F.col("lag_24h"))}
+    for name, row in zip(("champion_mae", "challenger_mae"), found):
+        train = rows.where(F.col("timestamp") < ntz_lit(row["day"]))
+        if train.isEmpty() or holdout.isEmpty():
+            raise ValueError(f"no hours to {'train on before' if train.isEmpty() else 'compare on after'} {row['day']}")
+        estimator = PoissonBoosting(MODEL_FEATURES, TARGET, "zone_id", params_from_registry(row), key_columns=["zone_id", "timestamp"])
+        holdout = estimator.fit(train).transform(holdout).withColumnRenamed("prediction", f"{name}_prediction")
+        errors[name] = F.abs(F.col(TARGET) - served(F.col(f"{name}_prediction")))
+    compared = holdout.select("zone_id", *[error.alias(name) for name, error in errors.items()])
+    means = [F.avg(name).alias(name) for name in ("champion_mae", "challenger_mae", "naive_mae")]
+    reviewed = compared.rollup("zone_id").agg(F.count(F.lit(1)).alias("hours"), *means)
+    return reviewed.withColumn("challenger_better", F.col("challenger_mae") < F.col("champion_mae"))

@@ -2,19 +2,25 @@
 
 Outputs are written with Spark's file committers. Day partitions are replaced
 with dynamic partition overwrite, so a run touches only the days it writes.
-A manifest is a one-row JSON table stored beside the data it describes.
+Whole tables and manifests are replaced by writing a new version beside the old one and then
+naming it as current. A reader sees the old version until the new one is complete, and
+still sees it if the write fails.
+A manifest is a JSON document stored beside the data it describes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonecast.session import run_id
+
 
 def try_read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Read a published Parquet table, or return None when nothing has been published there yet."""
@@ -67,24 +73,52 @@ def write_day_partitions(
     return to_write
 
 
+def _latest_line(spark: SparkSession, path: str) -> str | None:
+    """The greatest line of a small text table that is only ever appended to; None if it is absent."""
+    try:
+        return spark.read.text(path).agg(F.max("value")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def _append_line(spark: SparkSession, path: str, line: str) -> None:
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(path)
+
+
+def replace_table(df: DataFrame, root: str) -> None:
+    """Make ``df`` the current version of the Parquet table at ``root``. Earlier versions stay on disk."""
+    version = f"version-{time.time_ns():020d}-{run_id()}"
+    df.write.parquet(f"{root}/{version}")
+    _append_line(df.sparkSession, root + "_current", version)
+
+
+def current_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of the current version of a table written by :func:`replace_table`, or None."""
+    version = _latest_line(spark, root + "_current")
+    return version and f"{root}/{version}"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a table written by :func:`replace_table`, or None if there is none yet."""
+    path = current_path(spark, root)
+    return spark.read.parquet(path) if path else None
+
+
 def write_manifest(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a one-row manifest as JSON text (replacing an earlier one)."""
-    text = json.dumps(document, sort_keys=True, default=_json_default)
-    spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.mode("overwrite").text(path)
+    """Write a manifest as a line of JSON that takes the place of earlier ones."""
+    # The moment of writing comes first and has a fixed width, so the greatest line is the latest.
+    dated = {"_written": f"{time.time_ns():020d}", **dict(sorted(document.items()))}
+    _append_line(spark, path, json.dumps(dated, default=_json_default))
 
 
 def read_manifest(spark: SparkSession, path: str) -> dict | None:
     """The manifest at ``path``, or None when absent or unreadable."""
     try:
-        rows = spark.read.text(path).limit(1).collect()
-    except AnalysisException:
-        return None
-    if not rows:
-        return None
-    try:
-        return json.loads(rows[0][0])
-    except (TypeError, ValueError):
+        document = json.loads(_latest_line(spark, path) or "")
+    except ValueError:
         return None
+    document.pop("_written", None)
+    return document
 
 
 def _json_default(value):
