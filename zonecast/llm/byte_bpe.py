@@ -229,11 +229,14 @@ def decode(ids: Column, ranks_file: str) -> Column:
 def id_digest(ids: Column) -> Column:
     """``n_tokens`` and ``ids_sha256``, the SHA-256 of the decimal ids joined by spaces."""
 
+    def text(row: bytes) -> bytes:
+        return " ".join(map(str, np.frombuffer(row, "<i4").tolist())).encode()
+
     @F.pandas_udf("n_tokens long, ids_sha256 string")
     def digest(rows: pd.Series) -> pd.DataFrame:
-        lists = [np.frombuffer(x, "<i4").tolist() for x in rows]
-        hashes = [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in lists]
-        return pd.DataFrame({"n_tokens": [len(x) for x in lists], "ids_sha256": hashes})
+        # One row at a time: as Python numbers, the ids of a whole batch would take ten times the room.
+        hashes = [hashlib.sha256(text(x)).hexdigest() for x in rows]
+        return pd.DataFrame({"n_tokens": [len(x) // 4 for x in rows], "ids_sha256": hashes})
 
     return digest(ids)
 

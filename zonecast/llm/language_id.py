@@ -202,7 +202,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str, min_score: float = 0.5) -> DataFrame:
-    """The documents whose language is recognised with at least ``min_score``, with all their columns."""
+    """The rows whose language is recognised with at least ``min_score``, with all their columns.
+
+    Each row is judged by its own text, whatever its id. If no row names its language there
+    is nothing to recognise, and only texts without a letter go.
+    """
+    models = fit_language_models(docs)
+    if models is None:
+        return docs.filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     into = "language" + "_" * max(map(len, docs.columns))
-    guess = with_language(docs, fit_language_models(docs), into=into)
+    guess = with_language(docs, models, into=into)
     return guess.filter((F.col(f"{into}.lang_pred") != UNKNOWN) & (F.col(f"{into}.score") >= min_score)).select(*docs.columns)

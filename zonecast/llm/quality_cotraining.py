@@ -23,7 +23,7 @@ from zonecast.llm.tables import table
 
 SLOTS = 1 << 18
 CACHED_WORDS = 300_000
-#: Largest numbers of labelled and of unlabelled documents that the classifiers are fitted on.
+#: Default bounds of the labelled and of the unlabelled documents that the classifiers are fitted on.
 LABELLED_ROWS, POOL_ROWS = 10_000, 10_000
 VIEW = "content binary, metadata binary"
 FEATURES = ("body", "lang", "source")
@@ -76,7 +76,7 @@ class Classifier:
                 self.bias -= 0.05 * rate * wrong.sum() / np.sqrt(len(chosen))
 
     def logits(self, rows: list[np.ndarray]) -> np.ndarray:
-        sizes = np.array([len(r) for r in rows])
+        sizes = np.array([len(r) for r in rows], int)
         owner = np.repeat(np.arange(len(rows)), sizes)
         sums = np.bincount(owner, self.weights[np.concatenate([*rows, np.zeros(0, np.int32)])], len(rows))
         return np.clip(self.bias + sums / np.sqrt(np.maximum(sizes, 1)), -30, 30)
@@ -136,15 +136,18 @@ def _sample(docs: DataFrame, limit: int) -> pd.DataFrame:
     return _prepared(docs.filter(share).limit(limit), "label").mapInArrow(read, f"{VIEW}, label int").toPandas()
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> CoTrained:
-    """Fit on bounded samples of the labelled documents and of all others.
+def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, pool_rows: int = POOL_ROWS) -> CoTrained:
+    """Fit on at most ``labelled_rows`` labelled documents and ``pool_rows`` of all others.
+
+    Without labelled documents every score is one half; without others the two classifiers
+    have nothing to exchange and learn from the labels alone.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` needs
     ``doc_id`` and ``quality``, where a null counts as no label.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
-    labelled = _sample(docs.join(known, "doc_id"), LABELLED_ROWS)
-    pool = _sample(docs.join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int")), POOL_ROWS)
+    labelled = _sample(docs.join(known, "doc_id"), labelled_rows)
+    pool = _sample(docs.join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int")), pool_rows)
 
     def rows(frame: pd.DataFrame) -> list[list[np.ndarray]]:
         return [[np.frombuffer(x, np.int32) for x in frame[view]] for view in ("content", "metadata")]

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.tables import WHITE_SPACE, table, written
+from zonecast.session import run_id
 
 SYMBOLS = "[#*$%&|<>]"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -141,6 +142,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, with all their columns."""
-    verdicts = quality_verdicts(docs)
-    return docs.join(verdicts.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows that pass the quality rules, with all their columns.
+
+    Rows are told apart by a key of their own, so that a text is judged by itself, whether
+    its id is missing or another text has it too. An empty table stays empty.
+    """
+    key = f"row_{run_id()}"
+    keyed = written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    good = quality_verdicts(keyed, id_col=key).filter("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(good, key, "left_semi").select(*docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CACHED_WORDS = 700_000
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id {kind}, piece int, start long, length long, ids binary"
 
 
 #: After lower-casing: Latin letters, then ASCII punctuation.
@@ -35,13 +35,14 @@ class WordTokenizer:
     is full, further words are encoded anew.
     """
 
-    def __init__(self, file: str):
+    def __init__(self, file: str, remembered: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         with open(file, encoding="utf-8") as source:
             self.tokenizer = Tokenizer.from_str(source.read())
         self.model = self.tokenizer.model
+        self.remembered = remembered
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
@@ -52,7 +53,7 @@ class WordTokenizer:
             letters = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
             tokens = self.model.tokenize(letters)
             ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
-            if len(self.parts) < CACHED_WORDS:
+            if len(self.parts) < self.remembered:
                 self.parts[part] = ids
         return ids
 
@@ -72,7 +73,7 @@ class WordTokenizer:
         if None in ids:
             fresh = {w: self._word(w) for w, i in zip(words, ids) if i is None}
             ids = [fresh[w] if i is None else i for w, i in zip(words, ids)]
-            if len(self.known) < CACHED_WORDS:
+            if len(self.known) < self.remembered:
                 self.known.update(fresh)
         return words, ids
 
@@ -106,10 +107,10 @@ def token_pieces(
                     for doc, ids in zip(part.column(0).to_pylist(), (x + end for x in tokenizer.encode(part.column(1).to_pylist())))
                     for number, at in enumerate(range(0, len(ids), step))
                 ]
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                kinds = (part.column(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.record_batch(
                     [pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names=["doc_id", "piece", "start", "length", "ids"]
                 )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    return texts.mapInArrow(encode, PIECES)
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
+    return texts.mapInArrow(encode, PIECES.format(kind=texts.schema["doc_id"].dataType.simpleString()))
