@@ -58,3 +58,14 @@ def test_refuses_bad_targets(spark):
     zeros = spark.createDataFrame([(1, 0, 0, 1.0, 0.0)] * 5, "zone_id int, hour int, day_of_week int, lag_24h double, y double")
     with pytest.raises(ValueError):
         PoissonBoosting(FEATURES, "y", "zone_id").fit(zeros)
+
+
+def test_several_tasks_fit_what_one_task_fits(seasonal):
+    """Tasks exchange sums of gradients, so the trees may differ by rounding only."""
+    params = BoostingParams(learning_rate=0.3, max_iter=2, max_leaf_nodes=4)
+    found = [
+        PoissonBoosting(FEATURES, "y", "zone_id", params, key_columns=["zone_id", "timestamp"], task_rows=rows).fit(seasonal)
+        for rows in (100_000, 7_000)
+    ]
+    one, several = ([r.prediction for r in m.transform(seasonal.where("zone_id < 5")).select("prediction").collect()] for m in found)
+    assert several == pytest.approx(one, rel=1e-6) and len(set(one)) > 3

@@ -11,16 +11,16 @@ gradient histograms of its own rows and the tasks exchange only those
 histograms (``allGather``), whose size is bounded by leaves x features x bins
 and does not grow with the rows. Every task sums them in partition order and
 takes the same split decisions, so all tasks hold the same tree. Binning is a
-Spark job (approximate quantiles and ``Bucketizer``); scoring is a JVM-side
-``CASE`` expression per tree.
+Spark job (approximate quantiles and ``Bucketizer``); scoring goes through the
+trees in vectorised batches inside the tasks.
 
 Trees grow best-first in batches: each level evaluates every open leaf, then
 splits the best candidates in gain order while the leaf budget allows.
 Numeric splits send ``x < threshold`` left; the categorical feature splits on
 a set of categories ordered by gradient ratio, and categories not seen in
-training follow the heavier child. With more than 10,000 rows, 10% of the rows
-(chosen by a seeded hash) are held out and training stops when their Poisson
-deviance has not improved for 10 rounds.
+training follow the heavier child. On request, a tenth of the rows (chosen by a
+seeded hash) is held out and training stops when their Poisson deviance has not
+improved for 10 rounds.
 """
 
 from __future__ import annotations
@@ -455,7 +455,9 @@ class PoissonBoosting:
 
     def __init__(self, features: list[str], target: str, categorical: str | None = None,
                  params: BoostingParams | None = None, key_columns: list[str] | None = None,
-                 edges: dict[str, list[float]] | None = None):
+                 edges: dict[str, list[float]] | None = None, task_rows: int = 100_000):
+        #: Rows that one task trains on; more rows are spread over more tasks, up to the cores there are.
+        self.task_rows = task_rows
         self.features = list(features)
         self.target = target
         self.categorical = categorical
@@ -515,7 +517,7 @@ class PoissonBoosting:
 
         n_bins = max(p.max_bins + 2, len(categories) + 1)
         parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = max(1, min(parallelism, math.ceil(n_rows / 100_000)))
+        partitions = max(1, min(parallelism, math.ceil(n_rows / self.task_rows)))
         order = [c for c in (self.key_columns or self.features)]
         prepared = (
             binned.select(*[F.col(_bin_col(c)).cast("bigint").alias(f"b{j}") for j, c in enumerate(self.features)],
