@@ -1,10 +1,12 @@
 """Jobs over inputs that change, arrive late or come back as predictions, on small made-up tables."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from zonecast.plans.demand_jobs import feature_build
+from zonecast.plans.ingest_jobs import bootstrap_months, daily_release
 from zonecast.plans.monitoring_jobs import evaluation_table, prediction_log_load
 from zonecast.plans.replay_jobs import ReplayStore
 from zonecast.plans.training_jobs import batch_scoring, prediction_feedback
@@ -131,3 +133,18 @@ def test_scored_requests_are_evaluated_with_served_ones(spark, small_dir):
     for r in evaluation_table(spark, small_dir).where(f"model_version = '{champion}'").collect():
         row = found[r["zone_id"], r["target_datetime"]]
         assert row["source"] == "scored" or str(row["absolute_error"]) == str(r["absolute_error"])
+
+
+def test_a_day_without_trips_is_not_released(spark, folder):
+    save(spark, folder, "trips", trips([0, 1, 1, 2]) + [{"tpep_pickup_datetime": DAY, "PULocationID": 99}], TRIPS)
+    days = [DAY.date() + dt.timedelta(days=d) for d in range(4)]
+    released = daily_release(spark, folder, start=days[0], end=days[2]).collect()
+    assert Counter(r["date"] for r in released) == {days[0]: 1, days[1]: 2, days[2]: 1}
+    with pytest.raises(ValueError, match="no trips to release for days: 2025-01-04"):
+        daily_release(spark, folder, start=days[0], end=days[3])
+
+
+def test_no_month_has_a_trip(spark, folder):
+    save(spark, folder, "trips", [{"tpep_pickup_datetime": DAY, "PULocationID": 99}], TRIPS)
+    for _ in range(2):
+        assert bootstrap_months(spark, folder).collect() == []

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import config as C
+from zonecast.functions.timecols import hour_floor
 from zonecast.operators import batches as B
 from zonecast.operators import monitoring as M
 from zonecast.operators.demand import dense_demand
@@ -18,6 +19,7 @@ from zonecast.plans.replay_jobs import DAILY_REPLAY_SQL, DEMAND_COLUMNS, replay_
 from zonecast.session import apply_job_settings, dataset_key, work_path
 from zonecast.sources.storage import try_read_parquet
 from zonecast.sources.tables import SCHEMAS, Tables
+from zonecast.streaming.windows import WindowTable
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -37,19 +39,6 @@ def run_available(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _upsert_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows written per micro-batch, keeping for each key the row of the latest batch."""
-    rows = spark.read.parquet(path)
-    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), "batch_id").alias("r"))
-    return best.select(*keys, "r.*").drop("batch_id")
-
-
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows idempotently (a replayed batch id replaces its own rows)."""
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
 # --- trip drops -------------------------------------------------------------------------------
 
 
@@ -77,76 +66,73 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str, lateness: str = "30
                          files_per_trigger: int | None = None) -> DataFrame:
     """Live sparse hourly counts per zone value from arriving trip text, late lines included.
 
-    Lines are deduplicated within the watermark, counted per wall-clock hour
-    in update mode, and each micro-batch's updated counts are upserted by key.
+    The keys of lines are remembered for ``lateness`` after they were read, so that a line
+    delivered again counts once. That time runs by the clock of the stream, so no line is
+    too late, in whatever order the files come. Counts are added to those of earlier
+    micro-batches; hours older than ``lateness`` are no longer rewritten.
     """
     root = work_path(spark, "stream_hourly_counts", dataset_key(Tables(spark, data_dir).path("trip_batches")))
     lines = B.parsed_lines(read_stream(spark, data_dir, "trip_batches", files_per_trigger))
     valid = lines.where(F.col("pickup").isNotNull() & F.col("zone_value").isNotNull())
-    # The wall-clock pickup is read as UTC, which keeps hour boundaries. The watermark follows the time of
-    # arrival: a pickup dated far ahead would move it past all lines that come later.
-    timed = valid.withColumn("event_time", F.col("pickup").cast("string").cast("timestamp"))
-    counts = (
-        timed.withWatermark("arrived_at", lateness)
-        .dropDuplicatesWithinWatermark(["batch_id", "line_no"])
-        .groupBy(F.window("event_time", "1 hour").start.alias("hour"), F.col("zone_value").alias("zone_id"))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-    )
+    fresh = valid.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", lateness)
+    fresh = fresh.dropDuplicatesWithinWatermark(["batch_id", "line_no"])
+    found = WindowTable(spark, root, ["timestamp", "zone_id"], "timestamp", lateness, adds=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(F.col("hour").cast("string").cast("timestamp_ntz").alias("timestamp"), "zone_id",
-                                  "trip_count"), batch_id, root + "/updates")
+        hours = batch.groupBy(hour_floor("pickup").alias("timestamp"), F.col("zone_value").alias("zone_id"))
+        found.update(hours.agg(F.count(F.lit(1)).alias("trip_count")), batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(on_batch), root + "/_checkpoint")
-    if try_read_parquet(spark, root + "/updates") is None:
+    run_available(fresh.writeStream.foreachBatch(on_batch), root + "/_checkpoint")
+    counts = found.read()
+    if counts is None:
         return spark.createDataFrame([], "timestamp timestamp_ntz, zone_id bigint, trip_count bigint")
-    return _upsert_latest(spark, root + "/updates", ["timestamp", "zone_id"]).select(
-        "timestamp", F.col("zone_id").cast("bigint"), F.col("trip_count").cast("bigint")
-    )
+    return counts.select("timestamp", F.col("zone_id").cast("bigint"), F.col("trip_count").cast("bigint"))
 
 
 # --- request and prediction logs --------------------------------------------------------------
 
 
-def stream_request_rate(spark: SparkSession, data_dir: str, lateness: str = "15 minutes") -> DataFrame:
+def stream_request_rate(spark: SparkSession, data_dir: str, lateness: str = "15 minutes",
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Sliding 5-minute windows every minute of /predict requests: count, rate and 5xx share."""
     root = work_path(spark, "stream_request_rate", dataset_key(Tables(spark, data_dir).path("request_log")))
-    log = read_stream(spark, data_dir, "request_log").where(F.col("path") == C.PREDICT_PATH)
+    log = read_stream(spark, data_dir, "request_log", files_per_trigger).where(F.col("path") == C.PREDICT_PATH)
     agg = (
         log.withWatermark("logged_at", lateness)
         .groupBy(F.window("logged_at", "5 minutes", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").between(500, 599)).alias("n5"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests", "n5")
     )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                                  "requests", "n5"), batch_id, root + "/updates")
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(on_batch), root + "/_checkpoint")
-    latest = _upsert_latest(spark, root + "/updates", ["window_start"])
-    return latest.select(
+    # The latest request may lie a window's length before the end of the latest window.
+    found = WindowTable(spark, root, ["window_start"], "window_end", f"{lateness} 5 minutes")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(found.update), root + "/_checkpoint")
+    windows = found.read()
+    if windows is None:
+        windows = spark.createDataFrame([], "window_start timestamp, window_end timestamp, requests bigint, n5 bigint")
+    return windows.select(
         "window_start", "window_end", F.col("requests").cast("bigint"),
         (F.col("requests") / F.lit(300.0)).alias("requests_per_second"),
         (F.col("n5") / F.col("requests")).alias("share_5xx"),
     )
 
 
-def stream_prediction_counts(spark: SparkSession, data_dir: str, lateness: str = "15 minutes") -> DataFrame:
+def stream_prediction_counts(spark: SparkSession, data_dir: str, lateness: str = "15 minutes",
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Predictions per model version per 5-minute window from the prediction log read as a stream."""
     root = work_path(spark, "stream_prediction_counts", dataset_key(Tables(spark, data_dir).path("prediction_log")))
-    log = read_stream(spark, data_dir, "prediction_log")
+    log = read_stream(spark, data_dir, "prediction_log", files_per_trigger)
     agg = (
         log.withWatermark("logged_at", lateness)
         .groupBy(F.window("logged_at", "5 minutes").start.alias("window_start"), "model_version")
         .agg(F.count(F.lit(1)).alias("predictions"))
     )
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, batch_id, root + "/updates")
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(on_batch), root + "/_checkpoint")
-    latest = _upsert_latest(spark, root + "/updates", ["window_start", "model_version"])
-    return latest.select("window_start", "model_version", F.col("predictions").cast("bigint"))
+    # Windows are told apart by their starts here, two lengths before the end of the window behind the latest row.
+    found = WindowTable(spark, root, ["window_start", "model_version"], "window_start", f"{lateness} 10 minutes")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(found.update), root + "/_checkpoint")
+    windows = found.read()
+    if windows is None:
+        windows = spark.createDataFrame([], "window_start timestamp, model_version string, predictions bigint")
+    return windows.select("window_start", "model_version", F.col("predictions").cast("bigint"))
 
 
 # --- late ground truth ------------------------------------------------------------------------
