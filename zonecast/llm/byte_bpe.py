@@ -245,6 +245,6 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document by the ranks in the folder that TOKENIZER_DIR names."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # Written first, so that the workers that encode and those that decode are not there at the same time.
-    ids = written(encode(table(spark, data_dir, "documents"), ranks_file), "byte-pair-ids")
+    ids = written(encode(table(spark, data_dir, "documents"), ranks_file), "byte-pair-ids", batch_rows=500)
     digests = ids.select("doc_id", id_digest(F.col("ids")).alias("d"), F.sha2(decode(F.col("ids"), ranks_file), 256).alias("decoded_sha256"))
     return digests.select("doc_id", "d.n_tokens", "d.ids_sha256", "decoded_sha256")
