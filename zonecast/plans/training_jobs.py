@@ -29,7 +29,7 @@ from zonecast.plans.scoring_jobs import accepted_requests, demand_history, reque
 from zonecast.plans.snapshot_jobs import load_verified_snapshot, snapshot_location, write_training_snapshot
 from zonecast.session import run_id, work_path
 from zonecast.sources.prediction_lines import LOG_SETTING, append_prediction_lines, shared_log
-from zonecast.sources.storage import read_manifest, table_fingerprint, write_manifest
+from zonecast.sources.storage import read_manifest, write_manifest
 from zonecast.sources.tables import Tables
 
 MODEL_CODE_VERSION = "poisson-boosting-v1"
