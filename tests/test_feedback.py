@@ -8,7 +8,7 @@ import pytest
 from zonecast.plans.demand_jobs import feature_build
 from zonecast.plans.ingest_jobs import bootstrap_months, daily_release
 from zonecast.plans.monitoring_jobs import evaluation_table, prediction_log_load
-from zonecast.plans.replay_jobs import ReplayStore
+from zonecast.plans.replay_jobs import ReplayStore, daily_batch_summary
 from zonecast.plans.training_jobs import batch_scoring, prediction_feedback
 from zonecast.operators.zones import borough_zones
 from zonecast.sources.csv_files import read_csv_by_name
@@ -61,6 +61,29 @@ def test_features_of_withdrawn_days_are_not_read(spark, folder, tmp_path):
     assert sorted({r["date"].day for r in store.current_features().collect()}) == [8]
 
 
+def test_daily_summary_replays_only_days_with_new_lines(spark, folder, monkeypatch):
+    replayed, process = [], ReplayStore.process
+
+    def watched(store, lines, zones):
+        replayed.append(sorted(r[0].day for r in lines.select("batch_date").distinct().collect()))
+        process(store, lines, zones)
+
+    def deliver(*lines):
+        rows = [
+            {"batch_id": day, "line_no": no, "batch_date": dt.date(2025, 1, day), "tpep_pickup_datetime": f"2025-01-0{day} 08:00:00", "PULocationID": zone}
+            for day, no, zone in lines
+        ]
+        save(spark, folder, "trip_batches", rows, TRIP_BATCHES)
+        return sorted((r.date.day, r.lines, r.zones, r.pickups) for r in daily_batch_summary(spark, folder).collect())
+
+    monkeypatch.setattr(ReplayStore, "process", watched)
+    assert deliver() == []
+    first = [(1, 1, "5"), (1, 2, "6"), (2, 1, "5"), (2, 1, "5")]
+    assert deliver(*first) == deliver(*first) == [(1, 2, 2, 1), (2, 1, 1, 1)]
+    assert deliver(*first, (2, 2, "5")) == [(1, 2, 2, 1), (2, 2, 1, 2)]
+    assert replayed == [[1, 2], [2]]
+
+
 def test_late_evaluations_cover_days_without_trips(spark, folder):
     save(spark, folder, "trips", trips([30]), TRIPS)
     log = [

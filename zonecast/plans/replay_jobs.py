@@ -4,7 +4,8 @@ State lives in tables under the shared work folder, so the batch job and its
 streaming form share one implementation:
 
 * ``landing``: distinct raw lines, appended once per (batch_id, line_no);
-* ``status``: one row per delivered day, 'published' or 'refused' with the first failing rule;
+* ``status``: one row per delivered day, 'published' or 'refused' with the first failing rule, and
+  how many lines and different zones it had;
 * ``demand``: one partition per published day (24 hours x borough zones);
 * ``features``: clock-based features per day, refreshed from seven days
   before the earliest touched day through the newest published day.
@@ -65,8 +66,10 @@ class ReplayStore:
         # A literal list of the touched days prunes the landing table to their partitions (a semi join
         # with a local table would scan every landed day).
         lines = self.spark.read.parquet(self.landing).where(F.col("batch_date").isin(*days))
-        validation = B.validate_batches(lines)
-        status = B.day_status(validation).persist()
+        held = B.parsed_lines(lines).groupBy(F.col("batch_date").alias("date")).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_distinct("zone_value").alias("zones")
+        )
+        status = B.day_status(B.validate_batches(lines)).join(held, "date").persist()
         try:
             # One small row per day.
             status.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -79,8 +82,13 @@ class ReplayStore:
             status.unpersist()
 
     def published(self) -> DataFrame:
-        """Demand of the days whose current status is 'published' (a withdrawn day's old rows are excluded)."""
-        demand = self.spark.read.parquet(self.demand)
+        """Demand of the days whose current status is 'published' (a withdrawn day's old rows are excluded).
+
+        Empty as long as no day was delivered.
+        """
+        demand = try_read_parquet(self.spark, self.demand)
+        if demand is None:
+            return self.spark.createDataFrame([], "date date, timestamp timestamp_ntz, zone_id int, zone string, trip_count int")
         current = self.spark.read.parquet(self.status).where(F.col("status") == "published").select("date")
         return demand.join(current, "date", "left_semi").select(
             "date", "timestamp", F.col("zone_id").cast("int"), "zone", F.col("trip_count").cast("int")
@@ -118,6 +126,17 @@ class ReplayStore:
         whole = reached.groupBy("date").count().where(F.col("count") == week + 1).select("date")
         return self.spark.read.parquet(self.features).join(whole, "date", "left_semi")
 
+    def outdated_days(self, lines: DataFrame) -> list[dt.date]:
+        """Days for which ``lines`` holds another number of distinct lines than the day was last computed from.
+
+        Only the lines' keys are read. A run that ended between landing a day's lines and computing it is noticed too.
+        """
+        delivered = B.distinct_lines(lines.select("batch_id", "line_no", "batch_date")).groupBy(F.col("batch_date").alias("date")).count()
+        status = try_read_parquet(self.spark, self.status)
+        if status is not None:
+            delivered = delivered.join(status.select("date", F.col("lines").alias("count")), ["date", "count"], "left_anti")
+        return sorted(r["date"] for r in delivered.where(F.col("date").isNotNull()).collect())
+
     def process(self, lines: DataFrame, zones: DataFrame) -> None:
         """Land a delivery and recompute the days it touches.
 
@@ -165,14 +184,21 @@ FROM h CROSS JOIN z LEFT JOIN c ON c.timestamp = h.timestamp AND c.zone_id = z.z
 
 
 def daily_batch_summary(spark: SparkSession, data_dir: str, borough: str = C.BOROUGH) -> DataFrame:
-    """Per published replay day: distinct lines read, distinct valid zones and pickups counted into demand."""
-    published = daily_replay(spark, data_dir, borough)
-    lines = B.parsed_lines(B.distinct_lines(Tables(spark, data_dir).trip_batches))
-    per_day = lines.groupBy(F.col("batch_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("zone_value").alias("zones")
-    )
-    pickups = published.groupBy("date").agg(F.sum("trip_count").cast("bigint").alias("pickups"))
-    return pickups.join(per_day, "date", "inner").select("date", "lines", "zones", "pickups")
+    """Per published replay day: distinct lines read, distinct valid zones and pickups counted into demand.
+
+    The figures come from the published tables. Only days that were delivered, or
+    delivered again with more lines, since the last replay are replayed first.
+    """
+    t = Tables(spark, data_dir)
+    store = replay_store(spark, data_dir)
+    days = store.outdated_days(t.trip_batches)
+    if days:
+        store.process(t.trip_batches.where(F.col("batch_date").isin(*days)), borough_zones(t.zone_lookup, borough))
+    status = try_read_parquet(spark, store.status)
+    if status is None:
+        return spark.createDataFrame([], "date date, lines bigint, zones bigint, pickups bigint")
+    pickups = store.published().groupBy("date").agg(F.sum("trip_count").cast("bigint").alias("pickups"))
+    return pickups.join(status.select("date", "lines", "zones"), "date").select("date", "lines", "zones", "pickups")
 
 
 DAILY_BATCH_SUMMARY_SQL = f"""
