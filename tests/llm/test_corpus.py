@@ -95,8 +95,9 @@ def test_fingerprint_bits_and_linked_groups(spark, odd_docs):
     values = sorted(set(values))
     expected = {(a, b) for a in values for b in values if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
     fps = spark.createDataFrame([(v,) for v in values], "fp long")
-    for segments in (3, 5):
+    for segments in (2, 3, 5):
         assert {tuple(r) for r in simhash.close_pairs(fps, 4, segments).collect()} == expected
+    assert [simhash.cheapest_segments(n, 4) for n in (100, 10**6, 10**9)] == [5, 3, 2] and simhash.cheapest_segments(5, 0) == 1
     groups = rows_of(simhash.near_duplicates(odd_docs))
     assert groups[0]["component_id"] == groups[2]["component_id"] == 0 and groups[5]["component_id"] == 4
 
@@ -178,6 +179,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert all(bytes(found[i]["payload"]) == (html or "").encode() for i, _, html in rows[2:])
 
 
+def test_bundle_finds_records_by_identifier():
+    bundle, payloads = web_archive.Bundle(), {i: bytes([65 + i % 26]) * 3000 * (i % 7) for i in range(300)}
+    for page, payload in [*payloads.items(), (5, b"again"), (None, b"no id")]:
+        name = web_archive.record_id(page)
+        bundle.add(name, web_archive.warc_record(name, "2025-01-01T00:00:00Z", None, payload, "", None))
+    reader = web_archive.BundleReader(bundle.finish())
+
+    def held(page):
+        return [web_archive.read_record(r) for r in reader.records(web_archive.record_id(page))]
+
+    assert len(bundle.frames) > 3 and [p for _, p in held(250)] == [payloads[250]] and held(250)[0][0]["WARC-Record-ID"] == "<urn:page:250>"
+    assert [p for _, p in held(5)] == [payloads[5], b"again"] and [p for _, p in held(None)] == [b"no id"] and held(300) == []
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, odd_docs):
     # The insult and the noise marks are made up for the test.
     rows = [(i, prose(i, 30) + (" you glorp" if i % 5 == 0 else ""), "en", "s", int(i % 5 == 0)) for i in range(1500)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -65,6 +66,19 @@ def segment_plan(max_distance: int, segments: int) -> list[tuple[int, int, int]]
     return [(low, high - low, radius) for low, high, radius in zip(bounds, bounds[1:], radii)]
 
 
+def cheapest_segments(count: int, max_distance: int) -> int:
+    """How many segments need the fewest looked-up and verified values, for ``count`` different fingerprints.
+
+    Few segments are wide: their balls hold more values, and fewer other fingerprints share one by chance.
+    """
+
+    def work(segments: int) -> float:
+        balls = [(width, sum(comb(width, r) for r in range(radius + 1))) for _, width, radius in segment_plan(max_distance, segments)]
+        return sum(ball * (1 + count / 2**width) for width, ball in balls)
+
+    return min(range(min(2, max_distance + 1), max_distance + 2), key=work)
+
+
 def _segment(fp: Column, number: int, shift: int, width: int) -> Column:
     """The segment's bits with its number above them, as one join key."""
     return F.shiftrightunsigned(fp, shift).bitwiseAND(F.lit((1 << width) - 1)).bitwiseOR(F.lit(number << 56))
@@ -93,16 +107,15 @@ def near_duplicates(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    segments: int = 3,
+    segments: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` in hex and ``component_id``, the smallest id that links lead to.
 
     Equal fingerprints are joined first, so the search runs over different values
-    only, however many copies there are. Three segments suit up to some billions
-    of different fingerprints; two probe more values and meet fewer chance
-    candidates beyond that. Both find every pair.
+    only, however many copies there are. Without ``segments``, their number follows
+    from that of the different values; every number finds every pair.
 
     Null and empty texts share the fingerprint zero and are linked like any other.
     A null id is never a group's id unless the group has no other. Repeated rows
@@ -110,7 +123,7 @@ def near_duplicates(
     """
     own = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     groups = written(own.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
-    pairs = close_pairs(groups.select("fp"), max_distance, segments)
+    pairs = close_pairs(groups.select("fp"), max_distance, segments or cheapest_segments(groups.count(), max_distance))
     links = pairs.join(groups.toDF("a", "first_a"), "a").join(groups.toDF("b", "first_b"), "b").select("first_a", "first_b")
     roots = smallest_reachable(links)
     named = groups.join(roots, F.col("first_id") == F.col("node"), "left").select("fp", F.coalesce("root", "first_id").alias("component_id"))

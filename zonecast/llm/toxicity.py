@@ -43,7 +43,7 @@ class Terms:
 
 
 class FactorizationMachine:
-    """Logistic factorization machine over sets of terms, scaled to the number of known terms in the text."""
+    """Logistic factorization machine over sets of terms."""
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 12, batch: int = 256,
                  rate: float = 0.02, decay: float = 2e-5, min_rows: int | None = None, seed: int = 7):

@@ -1,15 +1,18 @@
 """Web pages as WARC records in seekable Zstandard bundles.
 
 A bundle is one file: independent Zstandard frames that hold some records each,
-a skippable frame with the place of every record, and the seek table of the
-seekable format at the end. A reader finds a record's frame through the seek
-table, unpacks that frame alone and cuts the record out of it.
+a skippable frame with the identifier and place of every record, and the seek
+table of the seekable format at the end. A reader looks a record's identifier up,
+finds the frame through the seek table, unpacks that frame alone and cuts the
+record out of it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -22,18 +25,26 @@ from zonecast.session import run_id, work_path
 FRAME_BYTES = 256 * 1024
 BUNDLE_BYTES = 16 * 1024 * 1024
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-ENTRY = struct.Struct("<IQQ")  # a record's frame, its offset in the unpacked frame, its length
+#: A record's frame, its offset in the unpacked frame, its length and that of its identifier, which follows.
+ENTRY = struct.Struct("<IQQI")
 NEVER_SHARED = 1000
+#: Pages with one payload are dealt into so many groups when they look up which of them holds it.
+DEALT = 32
 
 
-def warc_record(page: str, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
+def record_id(page: int | None) -> str:
+    """The identifier of a page's record."""
+    return f"urn:page:{'' if page is None else page}"
+
+
+def warc_record(name: str, date: str, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One record; a revisit names the record that holds its payload and has none itself."""
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <urn:page:{page}>"]
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <{name}>", f"WARC-Date: {date}"]
     if url:
         lines.append("WARC-Target-URI: " + "".join(c if c > " " else f"%{ord(c):02X}" for c in url))
     lines.append(f"WARC-Payload-Digest: sha1:{digest}")
     if refers_to:
-        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        lines += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{refers_to}>"]
     body = b"" if refers_to else payload
     lines.append(f"Content-Length: {len(body)}")
     return "\r\n".join(lines).encode("utf-8", "replace") + b"\r\n\r\n" + body + b"\r\n\r\n"
@@ -57,8 +68,9 @@ class Bundle:
         self.open: list[bytes] = []
         self.filled = self.packed = 0
 
-    def add(self, record: bytes) -> None:
-        self.entries.append(ENTRY.pack(len(self.frames), self.filled, len(record)))
+    def add(self, name: str, record: bytes) -> None:
+        key = name.encode()
+        self.entries.append(ENTRY.pack(len(self.frames), self.filled, len(record), len(key)) + key)
         self.open.append(record)
         self.filled += len(record)
         if self.filled >= FRAME_BYTES:
@@ -92,14 +104,21 @@ class BundleReader:
         self.data, self.starts = data, [0]
         for packed, _ in sizes:
             self.starts.append(self.starts[-1] + packed)
-        self.places = list(ENTRY.iter_unpack(data[self.starts[-2] + 8 : self.starts[-1]]))
+        #: The places of the records with each identifier; repeated rows share one.
+        self.places: dict[str, list[tuple[int, int, int]]] = {}
+        at, end = self.starts[-2] + 8, self.starts[-1]
+        while at < end:
+            *place, length = ENTRY.unpack_from(data, at)
+            at += ENTRY.size + length
+            self.places.setdefault(data[at - length : at].decode(), []).append(tuple(place))
         self.last: tuple[int, bytes] = (-1, b"")
 
-    def record(self, number: int) -> bytes:
-        frame, offset, length = self.places[number]
-        if self.last[0] != frame:
-            self.last = frame, zstandard.ZstdDecompressor().decompress(self.data[self.starts[frame] : self.starts[frame + 1]])
-        return self.last[1][offset : offset + length]
+    def records(self, name: str) -> Iterator[bytes]:
+        """The records with an identifier; none if the bundle lacks it."""
+        for frame, offset, length in self.places.get(name, ()):
+            if self.last[0] != frame:
+                self.last = frame, zstandard.ZstdDecompressor().decompress(self.data[self.starts[frame] : self.starts[frame + 1]])
+            yield self.last[1][offset : offset + length]
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
@@ -107,23 +126,27 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     Of the rows with equal payloads of at least 1,000 bytes, the one with the
     largest id keeps the payload and the others refer to it. A null text is an
-    empty payload, a null address is left out, repeated rows are repeated records.
+    empty payload, a null address is left out, repeated rows are repeated records;
+    an empty table gives no bundle. Records are dated by the start of this call.
 
     Files go through Spark's text writer, which puts a row's bytes out as they are:
     one row is one file, and the row separator is the last byte of the seek table.
     """
     rows = pages.select(
         F.col(id_col).cast("long").alias("page"), F.col(url_col).alias("url"), F.coalesce(F.encode(F.col(html_col), "UTF-8"), F.lit(b"")).alias("payload")
-    ).withColumn("digest", F.sha1("payload"))
+    ).withColumn("digest", F.sha1("payload")).withColumn("dealt", F.pmod(F.xxhash64("page", "url"), F.lit(DEALT)).cast("int"))
     shared = F.octet_length("payload") >= NEVER_SHARED
-    holders = rows.filter(shared).groupBy("digest").agg(F.max("page").alias("holder"), F.count("*").alias("n")).filter("n > 1").select("digest", "holder")
-    marked = rows.join(holders, "digest", "left").select("page", "url", "payload", "digest", F.when(shared & (F.col("holder") != F.col("page")), F.col("holder")).alias("holder"))
+    holders = rows.filter(shared).groupBy("digest").agg(F.max("page").alias("holder"), F.count("*").alias("n")).filter("n > 1")
+    holders = holders.select("digest", "holder", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("dealt"))
+    marked = rows.join(holders, ["digest", "dealt"], "left").select("page", "url", "payload", "digest", F.when(shared & (F.col("holder") != F.col("page")), F.col("holder")).alias("holder"))
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = Bundle()
         for batch in batches:
             for page, url, payload, digest, holder in zip(*(c.to_pylist() for c in batch.columns)):
-                made.add(warc_record("" if page is None else str(page), url, payload, digest, None if holder is None else str(holder)))
+                name = record_id(page)
+                made.add(name, warc_record(name, date, url, payload, digest, None if holder is None else record_id(holder)))
                 if made.packed >= BUNDLE_BYTES:
                     yield pa.record_batch([pa.array([made.finish()[:-1]], pa.binary())], names=["content"])
                     made = Bundle()
@@ -137,19 +160,24 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of the bundles in ``path``: ``page_id``, ``payload``, ``record_type``, ``refers_to``."""
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.binary(), pa.string(), pa.int64())
+        return pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["page_id", "payload", "record_type", "refers_to"])
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
                 reader, rows, size = BundleReader(data.as_py()), [], 0
-                for number in range(len(reader.places)):
-                    fields, payload = read_record(reader.record(number))
+                for record in chain.from_iterable(map(reader.records, reader.places)):
+                    fields, payload = read_record(record)
                     page, holder = (fields.get(k, "<urn:page:>")[10:-1] for k in ("WARC-Record-ID", "WARC-Refers-To"))
                     rows.append((int(page) if page else None, payload, fields["WARC-Type"], int(holder) if holder else None))
                     size += len(payload)
-                    if size > BUNDLE_BYTES or number + 1 == len(reader.places):
-                        kinds = (pa.int64(), pa.binary(), pa.string(), pa.int64())
-                        yield pa.record_batch([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["page_id", "payload", "record_type", "refers_to"])
+                    if size > BUNDLE_BYTES:
+                        yield batch_of(rows)
                         rows, size = [], 0
+                if rows:
+                    yield batch_of(rows)
 
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("content")
     return files.mapInArrow(unpack, "page_id long, payload binary, record_type string, refers_to long")
