@@ -8,6 +8,7 @@ from zonecast.plans import (
     ingest_jobs,
     monitoring_jobs,
     replay_jobs,
+    revision_jobs,
     scoring_jobs,
     service_jobs,
     snapshot_jobs,
@@ -23,10 +24,11 @@ CASES = [
                    "changed_days", "batch_validation", "missing_days"]),
     (scoring_jobs, ["request_validation", "point_in_time_features", "history_gaps"]),
     (monitoring_jobs, ["prediction_log_load", "latest_predictions", "evaluation_table", "recent_window", "performance_by_version",
-                       "champion_reference", "model_monitoring", "monitoring_backfill"]),
+                       "champion_reference", "model_monitoring", "monitoring_backfill", "prediction_intervals"]),
     (service_jobs, ["request_counts", "request_rate", "error_rates", "prediction_counts", "prediction_histogram",
                     "active_model"]),
     (replay_jobs, ["daily_replay", "daily_batch_summary"]),
+    (revision_jobs, ["demand_versions"]),
     (streaming_jobs, ["stream_daily_replay", "stream_hourly_counts", "stream_request_rate",
                       "stream_prediction_counts", "late_ground_truth", "stream_model_monitoring"]),
 ]

@@ -24,6 +24,9 @@ SCORING_END = dt.date(2025, 3, 31)
 # Months prepared from the monthly source.
 SOURCE_MONTHS = ("2025-01", "2025-02", "2025-03")
 
+# First days of the periods between refits in walk-forward validation; the last one ends with the scoring period.
+REFIT_DATES = tuple(SCORING_START + dt.timedelta(weeks=2 * i) for i in range(5))
+
 # Calendar days held out for validation at the end of a snapshot.
 VALIDATION_DAYS = 5
 

@@ -148,6 +148,11 @@ class PoissonBoostingModel:
 
         return df.mapInPandas(score, schema)
 
+    def predictor(self):
+        """:meth:`predict_frame` in a form that functions running in tasks can use."""
+        _ship_by_value()
+        return self.predict_frame
+
     def predict_frame(self, pdf) -> np.ndarray:
         """Predicted means for a pandas frame holding the feature columns."""
         n = len(pdf)
@@ -455,8 +460,9 @@ class PoissonBoosting:
 
     def __init__(self, features: list[str], target: str, categorical: str | None = None,
                  params: BoostingParams | None = None, key_columns: list[str] | None = None,
-                 edges: dict[str, list[float]] | None = None, task_rows: int = 100_000):
+                 edges: dict[str, list[float]] | None = None, task_rows: int = 1_000_000):
         #: Rows that one task trains on; more rows are spread over more tasks, up to the cores there are.
+        #: Tasks wait about a second for each other at every tree level, so fewer rows are faster in one.
         self.task_rows = task_rows
         self.features = list(features)
         self.target = target

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import config as C
+from zonecast.operators import intervals
 from zonecast.operators import monitoring as M
 from zonecast.plans import inputs
 from zonecast.plans.demand_jobs import HISTORICAL_BACKFILL_SQL
@@ -280,3 +281,26 @@ SELECT date, model_version, CAST(coalesce(n, 0) AS BIGINT) AS evaluation_count,
   latest AS latest_target_datetime
 FROM days CROSS JOIN v LEFT JOIN a USING (date, model_version)
 """
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str, percent: int = 90) -> DataFrame:
+    """A range for each evaluated prediction, learned from earlier errors, and whether it held the actual demand."""
+    return intervals.prediction_intervals(evaluations(spark, data_dir), percent)
+
+
+PREDICTION_INTERVALS_SQL = f"""
+WITH e AS (
+  SELECT *, CAST(target_datetime AS DATE) AS day,
+    least(CAST(target_datetime AS DATE), CAST(timezone('America/New_York', logged_at) AS DATE)) AS learned_before
+  FROM ({EVALUATION_TABLE_SQL}) WHERE isfinite(absolute_error)
+), s AS (SELECT DISTINCT zone_id, model_version, learned_before FROM e),
+h AS (
+  SELECT s.zone_id, s.model_version, s.learned_before, count(e.day) AS n,
+    list_sort(coalesce(list(e.absolute_error) FILTER (WHERE e.day IS NOT NULL), [])) AS errors
+  FROM s LEFT JOIN e ON e.zone_id = s.zone_id AND e.model_version = s.model_version AND e.day < s.learned_before GROUP BY 1, 2, 3
+), r AS (SELECT *, errors[CAST(ceil(9 * (n + 1) / 10) AS BIGINT)] AS radius FROM h)
+SELECT target_datetime, e.zone_id, e.model_version, predicted_trip_count, CAST(n AS BIGINT) AS past_count, radius,
+  CASE WHEN radius IS NOT NULL THEN greatest(predicted_trip_count - radius, 0.0) END AS lower,
+  CASE WHEN radius IS NOT NULL THEN greatest(predicted_trip_count + radius, 0.0) END AS upper, absolute_error <= radius AS covered
+FROM e JOIN r USING (zone_id, model_version, learned_before)
+"""
