@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,4 +75,8 @@ def best_moves(balance: DataFrame, drives: DataFrame) -> DataFrame:
         moved = plan_moves(minutes, spare, wanted)[i, j]
         return links.assign(cabs=moved)[moved > 0][["timestamp", "from_zone", "to_zone", "cabs", "minutes"]]
 
-    return links.groupBy("timestamp").applyInPandas(plan, MOVES)
+    # Tasks get the solver itself, so that executors can do without the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    # A plan takes much more time than its few rows suggest, so the hours are spread over all cores.
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return links.repartition(cores, "timestamp").groupBy("timestamp").applyInPandas(plan, MOVES)

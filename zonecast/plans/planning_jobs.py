@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from zonecast import config as C
 from zonecast.functions.timecols import add_hours, hour_floor, ntz_lit
 from zonecast.operators import day_ahead, positioning
-from zonecast.operators.boosting import PoissonBoosting
+from zonecast.operators.boosting import PoissonBoosting, PoissonBoostingModel
 from zonecast.operators.features import MODEL_FEATURES, TARGET
 from zonecast.plans import inputs
 from zonecast.plans.demand_jobs import feature_build
@@ -41,14 +42,19 @@ def walk_forward_validation(spark: SparkSession, data_dir: str, starts: tuple[dt
     rows. The models serve this comparison alone and aren't registered.
     """
     rows = feature_build(spark, data_dir)
-    frozen, scored, learned = None, [], []
-    for start, stop in zip(starts, [*starts[1:], end + dt.timedelta(days=1)]):
+
+    def fit(start: dt.date) -> tuple[PoissonBoostingModel, int]:
         earlier = rows.where(F.col("timestamp") < ntz_lit(start))
-        refitted = PoissonBoosting(MODEL_FEATURES, TARGET, "zone_id", preset(preset_name), key_columns=["zone_id", "timestamp"]).fit(earlier)
-        frozen = frozen or refitted
+        estimator = PoissonBoosting(MODEL_FEATURES, TARGET, "zone_id", preset(preset_name), key_columns=["zone_id", "timestamp"])
+        return estimator.fit(earlier), earlier.count()
+
+    # The fits don't depend on each other, and a small one keeps a single core busy.
+    with ThreadPoolExecutor(len(starts)) as pool:
+        fitted = list(pool.map(fit, starts))
+    frozen, scored = fitted[0][0], []
+    for start, stop, (refitted, _) in zip(starts, [*starts[1:], end + dt.timedelta(days=1)], fitted):
         period = rows.where((F.col("timestamp") >= ntz_lit(start)) & (F.col("timestamp") < ntz_lit(stop))).select(*MODEL_FEATURES, TARGET)
         scored.append(frozen.transform(refitted.transform(period, "refitted"), "frozen").withColumn("period_start", F.lit(start)))
-        learned.append((start, earlier.count()))
     target = F.col(TARGET)
     errors = reduce(DataFrame.unionByName, scored).groupBy("period_start").agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -56,7 +62,7 @@ def walk_forward_validation(spark: SparkSession, data_dir: str, starts: tuple[dt
         F.avg(F.abs(target - served(F.col("frozen")))).alias("frozen_mae"),
         F.avg(F.abs(target - F.col("lag_24h"))).alias("naive_mae"),
     )
-    periods = spark.createDataFrame(learned, "period_start date, train_rows bigint")
+    periods = spark.createDataFrame([(start, n) for start, (_, n) in zip(starts, fitted)], "period_start date, train_rows bigint")
     return periods.join(errors, "period_start", "left").select(
         "period_start", "train_rows", F.coalesce("test_rows", F.lit(0)).cast("bigint").alias("test_rows"), "refitted_mae", "frozen_mae", "naive_mae"
     )
