@@ -151,6 +151,35 @@ def test_byte_pairs_match_the_library_and_decode_back(spark, odd_docs):
         assert bytes(r["bytes"]).decode() == texts[r["doc_id"]]
 
 
+def test_common_matches_are_folded_once_for_all_tasks():
+    ranks = {bytes([b]): b for b in range(256)} | {b" a": 256}
+    splitter = byte_bpe._Splitter(ranks, [" a", "b"])
+    joiner = byte_bpe._Joiner(np.array([1, 1]), np.array([256, 98]))
+    anew, codes, fresh = splitter.split("b a a c")
+    assert not anew and [x.tolist() for x in fresh] == [[32, 99]]
+    for _ in range(2):
+        joiner.learn(np.array([2]), fresh[0])
+        assert np.frombuffer(joiner.joined(codes), "<i4").tolist() == [98, 256, 256, 32, 99]
+        joiner.clear()
+
+
+def test_byte_pairs_without_common_matches(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
+    ids = {r["doc_id"]: bytes(r["ids"]) for r in byte_bpe.encode(docs, file).collect()}
+    assert ids == {1: np.array([byte_bpe.read_ranks(file)[b"a"]], "<i4").tobytes(), 2: b""}
+    assert byte_bpe.encode(docs.limit(0), file).count() == 0
+
+
+def test_digests_are_made_in_small_batches(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    sizes, written = {}, byte_bpe.written
+    monkeypatch.setattr(byte_bpe, "written", lambda df, name, batch_rows=None, **k: sizes.update({name: batch_rows}) or written(df, name, batch_rows, **k))
+    found = byte_bpe.encoded_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert sizes == {"byte-pair-ids": 500, "byte-pair-digests": 500}
+    assert [r["decoded_sha256"] for r in found] == [hashlib.sha256(x).hexdigest() for x in (b"a b", b"")]
+
+
 def test_neighbours_recall_ties_and_invalid_vectors(spark):
     random = np.random.default_rng(1)
     points = (random.normal(0, 1, (20, 16))[random.integers(0, 20, 4000)] + random.normal(0, 0.3, (4000, 16))).tolist()

@@ -6,9 +6,10 @@ are joined pairwise, always the pair whose joined bytes have the lowest rank. An
 the ranks from a literal table. A token's id is its rank, so the table gives for the
 ids of two neighbours the id that they join to.
 
-Each task numbers the different matches that it meets and folds each of them once;
-texts travel as these numbers, which are replaced by ids behind the fold. Nothing is
-shuffled. Decoding looks up the bytes of every id and concatenates them.
+Matches that are common in some of the texts are folded once for all tasks. Each task
+numbers the other matches that it meets and folds each of them once; texts travel as
+numbers, which are replaced by ids behind the fold. Texts are never shuffled. Decoding
+looks up the bytes of every id and concatenates them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ import hashlib
 import json
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,8 +39,11 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 BUCKETS = 262_139
 #: A task forgets its matches, and numbers anew, once it has met this many units.
-TASK_UNITS = 150_000
+TASK_UNITS = 500_000
 LONG_BYTES = 400
+#: About how many texts are searched for common matches, and how many of these are folded ahead. The ids don't depend on it.
+SEARCHED_TEXTS = 20_000
+COMMON_MATCHES = 250_000
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -93,17 +99,18 @@ def folded(ranks: dict[bytes, int]) -> Column:
 
 
 class _Splitter:
-    """Numbers the different matches of a task's texts in the order in which they are met."""
+    """Numbers the different matches of a task's texts in the order in which they are met, after the ``common`` ones."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], common: list[str] | None = None):
         self.ranks = ranks
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self.pattern = regex.compile(PATTERN)
         self.long = None
+        self.common = {match: i.to_bytes(4, "little") for i, match in enumerate(common or [])}
         self.matches: dict[str, bytes] = {}
         self.units: dict[str, bytes] = {}
 
-    def _parts(self, match: str) -> np.ndarray:
+    def parts(self, match: str) -> np.ndarray:
         """What the fold starts from: the ids of the bytes.
 
         The fold's steps grow with the square of the length, so a very long match is joined before it.
@@ -130,10 +137,11 @@ class _Splitter:
                 if code is None and (code := self.units.get(units[i])) is None:
                     numbers = []
                     for match in self.pattern.findall(units[i]):
-                        if match not in self.matches:
-                            self.matches[match] = len(self.matches).to_bytes(4, "little")
-                            fresh.append(self._parts(match))
-                        numbers.append(self.matches[match])
+                        number = self.common.get(match) or self.matches.get(match)
+                        if number is None:
+                            number = self.matches[match] = (len(self.common) + len(self.matches)).to_bytes(4, "little")
+                            fresh.append(self.parts(match))
+                        numbers.append(number)
                     code = self.units[units[i]] = b"".join(numbers)
                 codes[i] = code
         return anew, b"".join(codes), fresh
@@ -148,14 +156,17 @@ def _nested(rows: list[list[np.ndarray]]) -> pa.Array:
 
 
 class _Joiner:
-    """Puts the ids of matches in the place of their numbers."""
+    """Puts the ids of matches in the place of their numbers. The first numbers are those of common matches."""
 
-    def __init__(self):
-        self.clear()
-
-    def clear(self) -> None:
+    def __init__(self, sizes: np.ndarray, ids: np.ndarray):
+        self.common = len(sizes), len(ids)
         self.count, self.used = 0, 0
         self.starts, self.sizes, self.ids = np.zeros(1 << 10, np.int64), np.zeros(1 << 10, np.int64), np.zeros(1 << 12, "<i4")
+        self.learn(sizes, ids)
+
+    def clear(self) -> None:
+        """Forget all but the common matches."""
+        self.count, self.used = self.common
 
     def learn(self, sizes: np.ndarray, ids: np.ndarray) -> None:
         """Take the ids of the next matches."""
@@ -176,6 +187,35 @@ class _Joiner:
         return self.ids[np.repeat(first, sizes) + np.arange(sizes.sum())].tobytes()
 
 
+def _common_matches(texts: DataFrame, ranks: dict[bytes, int], fold: Column) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Matches that come repeatedly in some of the texts, how many ids each has, and all these ids in a row."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pattern = regex.compile(PATTERN)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                found: Counter = Counter()
+                for unit, n in Counter(chain.from_iterable(map(UNITS.findall, batch.column(0).slice(at, 1000).to_pylist()))).items():
+                    for match in pattern.findall(unit):
+                        found[match] += n
+                yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["match", "n"])
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = _Splitter(ranks)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                matches = batch.column(0).slice(at, 500).to_pylist()
+                yield pa.record_batch([pa.array([matches]), _nested([list(map(splitter.parts, matches))])], names=["matches", "words"])
+
+    share = min(1.0, SEARCHED_TEXTS / max(1, texts.count()))
+    found = texts.select("body").sample(share, seed=7).mapInArrow(count, "match string, n long").groupBy("match").agg(F.sum("n").alias("n"))
+    common = found.filter(f"n > 1 and octet_length(match) <= {LONG_BYTES}").orderBy(F.desc("n"), "match").limit(COMMON_MATCHES).select("match")
+    words = common.repartition(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(start, "matches array<string>, words array<array<bigint>>")
+    rows = words.select("matches", fold.alias("ids")).toArrow()
+    ids = rows["ids"].combine_chunks().flatten()
+    return rows["matches"].combine_chunks().flatten().to_pylist(), ids.value_lengths().to_numpy().astype(np.int64), ids.flatten().to_numpy().astype("<i4")
+
+
 def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` of every row, the ids as little-endian 32-bit numbers.
 
@@ -183,10 +223,13 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     """
     ranks = read_ranks(ranks_file)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    fold = folded(ranks)
+    common, *known = _common_matches(texts, ranks, fold)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, common))
+    shared_ids = docs.sparkSession.sparkContext.broadcast(known)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _Splitter(shared.value)
+        splitter = _Splitter(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -196,7 +239,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The rows of a task come in the order in which ``split`` made them.
-        joiner = _Joiner()
+        joiner = _Joiner(*shared_ids.value)
         for batch in batches:
             ids, found = [], batch.column(3)
             rows, words, values = found.offsets.to_numpy(), found.values.offsets.to_numpy(), found.values.values.to_numpy(zero_copy_only=False)
@@ -211,7 +254,7 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     coded = texts.mapInArrow(split, f"doc_id {kind}, anew boolean, codes binary, words array<array<bigint>>")
-    found = coded.select("doc_id", "anew", "codes", folded(ranks).alias("ids"))
+    found = coded.select("doc_id", "anew", "codes", fold.alias("ids"))
     return found.mapInArrow(joined, f"doc_id {kind}, ids binary")
 
 
@@ -245,6 +288,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document by the ranks in the folder that TOKENIZER_DIR names."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # Written first, so that the workers that encode and those that decode are not there at the same time.
-    ids = written(encode(table(spark, data_dir, "documents"), ranks_file), "byte-pair-ids", batch_rows=500)
+    ids = written(encode(table(spark, data_dir, "documents"), ranks_file), "byte-pair-ids", batch_rows=500, compression="zstd")
     digests = ids.select("doc_id", id_digest(F.col("ids")).alias("d"), F.sha2(decode(F.col("ids"), ranks_file), 256).alias("decoded_sha256"))
-    return digests.select("doc_id", "d.n_tokens", "d.ids_sha256", "decoded_sha256")
+    # Written in small batches too: ids and decoded bytes of ten thousand texts at once would fill the workers.
+    return written(digests.select("doc_id", "d.n_tokens", "d.ids_sha256", "decoded_sha256"), "byte-pair-digests", batch_rows=500)

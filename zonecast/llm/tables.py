@@ -15,12 +15,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+def written(df: DataFrame, name: str, batch_rows: int | None = None, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to a new folder under the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs a reread of the files, never a
     recomputation of what led to them. With ``batch_rows``, Spark hands at most so many
     rows at once to Python workers, which bounds the memory of steps that enlarge rows.
+    ``compression`` is a codec of Parquet files, by default the session's.
     """
     spark, setting = df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
     path = work_path(spark, "llm", f"{name}-{run_id()}")
@@ -28,7 +29,7 @@ def written(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFram
     if batch_rows:
         spark.conf.set(setting, batch_rows)
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     finally:
         spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
